@@ -14,10 +14,17 @@ MAX_CODE_ROWS = 10_000
 
 
 def dimension_table(dims: DataFrame, dimension: str) -> DataFrame:
-    """``(code column, name column)`` rows of one dimension, ready to join."""
+    """``(code column, name column)`` rows of one dimension, ready to join.
+
+    Unique on the code, so decoding never multiplies account rows: should
+    two records give one code different names, the first name in text order
+    is used.
+    """
     code_col, name_col = DIMENSIONS[dimension]
-    return dims.where(F.col("dimension") == F.lit(dimension)).select(
-        F.col("code").alias(code_col), F.col("name").alias(name_col)
+    return (
+        dims.where((F.col("dimension") == F.lit(dimension)) & F.col("code").isNotNull())
+        .groupBy(F.col("code").alias(code_col))
+        .agg(F.min("name").alias(name_col))
     )
 
 

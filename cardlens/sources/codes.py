@@ -7,22 +7,34 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.numbers import decimal_to_double, whole_to_int
 
+# JSON field names of each dimension's records: (id field, name field).
+RECORD_FIELDS = {
+    "sex": ("sexId", "sexName"),
+    "education": ("eduId", "eduName"),
+    "marriage": ("marriageId", "marriageName"),
+}
+
 
 def json_dimensions(code_records: DataFrame) -> DataFrame:
     """Integer-coded lookup rows ``(dimension, code, name)`` from JSON records.
 
-    Each record is a JSON object such as ``{'eduId': '4.0', 'eduName': 'Others'}``;
-    the field ending in ``Id`` holds the code as decimal text and the field
-    ending in ``Name`` the name.  Parsed with ``from_json`` (single quotes are
-    allowed), so the work stays inside Spark whatever the number of records.
+    Each record is a JSON object such as ``{'eduId': '4.0', 'eduName': 'Others'}``
+    (single quotes allowed, spacing free).  Only the id and name fields of the
+    record's own dimension are read, so a record filed under the wrong
+    dimension yields a null code and decodes nothing.  The id holds decimal
+    text and becomes an integer code.
     """
-    fields = F.from_json(
-        F.col("record"), "map<string,string>", {"allowSingleQuotes": "true"}
-    )
-    code_text = F.get(F.map_values(F.map_filter(fields, lambda k, v: k.endswith("Id"))), 0)
-    name = F.get(F.map_values(F.map_filter(fields, lambda k, v: k.endswith("Name"))), 0)
+    fields = F.from_json(F.col("record"), "map<string,string>", {"allowSingleQuotes": "true"})
+    dimension = F.col("dimension")
+    id_text = name = None
+    for dim, (id_field, name_field) in RECORD_FIELDS.items():
+        cond = dimension == F.lit(dim)
+        id_value, name_value = F.element_at(fields, F.lit(id_field)), F.element_at(fields, F.lit(name_field))
+        id_text = F.when(cond, id_value) if id_text is None else id_text.when(cond, id_value)
+        name = F.when(cond, name_value) if name is None else name.when(cond, name_value)
+    code = whole_to_int(decimal_to_double(F.trim(id_text)))
     return code_records.select(
         "dimension",
-        whole_to_int(decimal_to_double(F.trim(code_text))).alias("code"),
-        name.alias("name"),
+        F.when(name.isNotNull(), code).alias("code"),
+        F.when(code.isNotNull(), name).alias("name"),
     )
