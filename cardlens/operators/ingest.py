@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.numbers import (
     DECIMAL_BODY,
+    decimal_to_double,
     is_decimal,
-    is_finite,
-    is_whole,
     whole_to_int,
     whole_to_long,
 )
@@ -53,14 +52,6 @@ def line_kind(value: Column) -> Column:
     )
 
 
-def _field(i: int) -> str:
-    return f"_t{i}"
-
-
-def _number(i: int) -> str:
-    return f"_d{i}"
-
-
 def _format_pattern() -> str:
     """One pattern for the layout of a good line's first 25 fields.
 
@@ -73,73 +64,98 @@ def _format_pattern() -> str:
 
 
 LINE_FORMAT_PATTERN = _format_pattern()
+SEX_AT = ACCOUNT_FIELDS.index("sex")
+WHOLE_INT_AT = [ACCOUNT_FIELDS.index(name) for name in ACCOUNT_FIELDS if name in INT_FIELDS]
+DEFAULTED_AT = ACCOUNT_FIELDS.index("defaulted")
+
+
+def _text(i: int) -> Column:
+    return F.get(F.col("_parts"), i)
+
+
+def _number(i: int) -> Column:
+    return F.get(F.col("_nums"), i)
+
+
+def _not_finite(x: Column) -> Column:
+    return F.coalesce(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(False))
+
+
+def _sex_ok() -> Column:
+    return _text(SEX_AT).isin("M", "F") | whole_to_int(_number(SEX_AT)).isNotNull()
 
 
 def _is_good() -> Column:
-    """Whether a kept line is a valid account, from the staged columns.
+    """Whether a kept line is a valid account.
 
-    The layout is checked by one pattern over the whole line; the numbers
-    (``_d<i>``, parsed only when the layout holds) must then be finite, the
-    id, codes and label whole, and the label 0 or 1.
+    The layout is checked by one pattern over the whole line; the 25 numbers
+    (cast together by one ``transform``) must then be finite, the id, codes
+    and label whole, and the label 0 or 1.
     """
-    sex = ACCOUNT_FIELDS.index("sex")
-    sex_letter = F.col(_field(sex)).isin("M", "F")
-    ok = F.col("_layout_ok")
-    for i, name in enumerate(ACCOUNT_FIELDS):
-        if name != "sex":
-            ok = ok & is_finite(F.col(_number(i)))
-    ok = ok & (sex_letter | whole_to_int(F.col(_number(sex))).isNotNull())
-    for i, name in enumerate(ACCOUNT_FIELDS):
-        if name == "cust_id":
-            ok = ok & whole_to_long(F.col(_field(i)), F.col(_number(i))).isNotNull()
-        elif name in INT_FIELDS:
-            ok = ok & whole_to_int(F.col(_number(i))).isNotNull()
-    ok = ok & F.col(_number(ACCOUNT_FIELDS.index("defaulted"))).isin(0.0, 1.0)
+    ok = F.col("_layout_ok") & ~F.exists(F.col("_nums"), _not_finite)
+    ok = ok & _sex_ok() & whole_to_long(_text(0), _number(0)).isNotNull()
+    for i in WHOLE_INT_AT:
+        ok = ok & whole_to_int(_number(i)).isNotNull()
+    ok = ok & _number(DEFAULTED_AT).isin(0.0, 1.0)
     return F.coalesce(ok, F.lit(False))
 
 
 def _reason() -> Column:
-    """The first failed rule of a bad line (evaluated for bad lines only)."""
-    sex = ACCOUNT_FIELDS.index("sex")
-    sex_text, sex_number = F.col(_field(sex)), F.col(_number(sex))
-    sex_letter = sex_text.isin("M", "F")
-    checks: list[Column] = [
-        F.when(F.col("_n_parts") < F.lit(N_FIELDS), F.lit(f"fewer than {N_FIELDS} fields"))
-    ]
-    for i, name in enumerate(ACCOUNT_FIELDS):
-        parsed = is_decimal(F.col(_field(i)))
-        if name == "sex":
-            parsed = parsed | sex_letter
-        checks.append(F.when(~parsed, F.lit(f"{name} is not a decimal number")))
-    for i, name in enumerate(ACCOUNT_FIELDS):
-        if name != "sex":
-            checks.append(F.when(~is_finite(F.col(_number(i))), F.lit(f"{name} is not finite")))
-    checks.append(F.when(~sex_letter & ~is_whole(sex_number), F.lit("sex code is not whole")))
-    for i, name in enumerate(ACCOUNT_FIELDS):
-        if name == "cust_id":
-            value = whole_to_long(F.col(_field(i)), F.col(_number(i)))
-        elif name in INT_FIELDS:
-            value = whole_to_int(F.col(_number(i)))
-        else:
-            continue
-        checks.append(F.when(value.isNull(), F.lit(f"{name} is not a whole number in range")))
-    defaulted = F.col(_number(ACCOUNT_FIELDS.index("defaulted")))
-    checks.append(F.when(~defaulted.isin(0.0, 1.0), F.lit("defaulted is not 0 or 1")))
-    return F.coalesce(*checks, F.lit("invalid line"))
+    """The first failed rule of a bad line, naming the field."""
+    names = F.array(*[F.lit(n) for n in ACCOUNT_FIELDS])
+    first25 = F.slice(F.col("_parts"), 1, N_FIELDS)
+    # numbers here are parsed strictly, field by field, for lines whose
+    # overall layout failed as well.
+    strict = F.transform(first25, lambda x: decimal_to_double(x))
+    not_number = F.array_position(
+        F.transform(
+            first25,
+            lambda x, i: ~(is_decimal(x) | ((i == F.lit(SEX_AT)) & x.isin("M", "F"))),
+        ),
+        True,
+    )
+    infinite = F.array_position(F.transform(strict, _not_finite), True)
+    bad_int = None
+    for i in WHOLE_INT_AT:
+        cond = whole_to_int(F.get(strict, i)).isNull()
+        msg = F.lit(f"{ACCOUNT_FIELDS[i]} is not a whole number in range")
+        bad_int = F.when(cond, msg) if bad_int is None else bad_int.when(cond, msg)
+    sex_text = F.get(first25, SEX_AT)
+    return (
+        F.when(F.size("_parts") < F.lit(N_FIELDS), F.lit(f"fewer than {N_FIELDS} fields"))
+        .when(not_number > 0, F.concat(F.element_at(names, not_number.cast("int")), F.lit(" is not a decimal number")))
+        .when(infinite > 0, F.concat(F.element_at(names, infinite.cast("int")), F.lit(" is not finite")))
+        .when(
+            ~sex_text.isin("M", "F") & whole_to_int(F.get(strict, SEX_AT)).isNull(),
+            F.lit("sex code is not a whole number in range"),
+        )
+        .when(
+            whole_to_long(F.get(first25, 0), F.get(strict, 0)).isNull(),
+            F.lit("cust_id is not a whole number in range"),
+        )
+        .otherwise(
+            F.coalesce(
+                bad_int,
+                F.when(~F.get(strict, DEFAULTED_AT).isin(0.0, 1.0), F.lit("defaulted is not 0 or 1")),
+                F.lit("invalid line"),
+            )
+        )
+    )
 
 
 def _typed_fields() -> list[Column]:
     out = []
+    good = F.col("kind") == F.lit("good")
     for i, name in enumerate(ACCOUNT_FIELDS):
         if name == "cust_id":
-            col = whole_to_long(F.col(_field(i)), F.col(_number(i)))
+            col = whole_to_long(_text(i), _number(i))
         elif name == "sex":
-            col = F.col(_field(i))
+            col = _text(i)
         elif name in INT_FIELDS:
-            col = whole_to_int(F.col(_number(i)))
+            col = whole_to_int(_number(i))
         else:
-            col = F.col(_number(i))
-        out.append(F.when(F.col("kind") == F.lit("good"), col).alias(name))
+            col = _number(i)
+        out.append(F.when(good, col).alias(name))
     return out
 
 
@@ -157,64 +173,42 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its kind ('header', 'junk', 'good', 'bad'), reason and fields.
+def classify_lines(lines: DataFrame, with_reason: bool = False) -> DataFrame:
+    """Every line with its kind ('header', 'junk', 'good', 'bad') and typed fields.
 
-    Columns: line_id, file_name, line_no, value, kind, reason, then the 25
-    typed account fields (null unless the line is good).  The work is staged
-    (split once, then field texts, then numbers, then rules) so that each
-    generated projection stays small and every field is parsed once.
+    Columns: line_id, file_name, line_no, value, kind, the 25 typed account
+    fields (null unless the line is good) and, with ``with_reason``, the first
+    failed rule of each bad line.  The line is split once (into at most 26
+    pieces, so a line with hundreds of extra fields costs no more) and its 25
+    fields are cast by one ``transform``, which keeps the generated code small.
     """
     value = F.col("value")
     ids = ["line_id", "file_name", "line_no", "value"]
-    # At most 26 pieces: fields after the 25th stay lumped in the last piece,
-    # so a line with hundreds of extra fields costs no more than a normal one.
     split = spread_for_parsing(lines).select(
         *ids,
         line_kind(value).alias("_base"),
         F.coalesce(value.rlike(LINE_FORMAT_PATTERN), F.lit(False)).alias("_layout_ok"),
         F.split(value, ",", N_FIELDS + 1).alias("_parts"),
     )
-    texts = split.select(
-        *ids,
-        "_base",
-        "_layout_ok",
-        F.size("_parts").alias("_n_parts"),
-        *[F.get(F.col("_parts"), i).alias(_field(i)) for i in range(N_FIELDS)],
-    )
-    numbers = texts.select(
-        *ids,
-        "_base",
-        "_layout_ok",
-        "_n_parts",
-        *[_field(i) for i in range(N_FIELDS)],
-        *[
-            F.when(F.col("_layout_ok"), F.col(_field(i)).try_cast("double")).alias(_number(i))
-            for i in range(N_FIELDS)
-        ],
+    numbers = split.withColumn(
+        "_nums",
+        F.when(
+            F.col("_layout_ok"),
+            F.transform(F.slice(F.col("_parts"), 1, N_FIELDS), lambda x: x.try_cast("double")),
+        ),
     )
     kept = F.col("_base") == F.lit("kept")
-    checked = numbers.withColumn("_good", kept & _is_good())
-    kind = (
-        F.when(~kept, F.col("_base"))
-        .when(F.col("_good"), F.lit("good"))
-        .otherwise(F.lit("bad"))
-    )
-    verdict = checked.select(
-        *ids,
-        kind.alias("kind"),
-        F.when(kept & ~F.col("_good"), _reason()).alias("reason"),
-        *[_field(i) for i in range(N_FIELDS)],
-        *[_number(i) for i in range(N_FIELDS)],
-    )
+    kind = F.when(~kept, F.col("_base")).when(_is_good(), F.lit("good")).otherwise(F.lit("bad"))
+    verdict = numbers.select(*ids, kind.alias("kind"), "_parts", "_nums")
     # Observed metrics report the load quality of every action for free, and
     # the CollectMetrics node keeps later filters on ``kind`` from being pushed
-    # below it, which would inline the whole rule tree into the filter.
+    # below it, which would inline the parsing into the filter.
     observed = verdict.observe(
         f"line_kinds_{uuid.uuid4().hex[:12]}",
         *[F.count_if(F.col("kind") == F.lit(k)).alias(k) for k in ("header", "junk", "good", "bad")],
     )
-    return observed.select(*ids, "kind", "reason", *_typed_fields())
+    extra = [F.when(F.col("kind") == F.lit("bad"), _reason()).alias("reason")] if with_reason else []
+    return observed.select(*ids, "kind", *extra, *_typed_fields())
 
 
 def good_lines(lines: DataFrame, keep_file_name: bool = False) -> DataFrame:
@@ -244,7 +238,7 @@ def bad_line_quarantine(lines: DataFrame) -> DataFrame:
     """Kept lines that are not valid accounts, unchanged, with the first failed rule."""
     kept = drop_junk_lines(lines)
     return (
-        classify_lines(kept)
+        classify_lines(kept, with_reason=True)
         .where(F.col("kind") == F.lit("bad"))
         .select("line_id", "file_name", "line_no", "value", "reason")
     )
