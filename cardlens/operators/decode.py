@@ -28,6 +28,17 @@ def dimension_table(dims: DataFrame, dimension: str) -> DataFrame:
     )
 
 
+def _code_tables(dims: DataFrame) -> dict[str, DataFrame]:
+    """The three per-dimension code tables, marked for broadcast when bounded.
+
+    One ``limit``-count on the whole record table bounds all three tables,
+    so the size check costs one small job however many lookups follow.
+    """
+    small = dims.limit(MAX_CODE_ROWS + 1).count() <= MAX_CODE_ROWS
+    tables = {d: dimension_table(dims, d) for d in DIMENSIONS}
+    return {d: F.broadcast(t) if small else t for d, t in tables.items()}
+
+
 def decode(df: DataFrame, dims: DataFrame, dimension: str, how: str = "inner") -> DataFrame:
     """Add the name of ``dimension``'s code; with ``how='inner'`` unknown codes drop.
 
@@ -35,8 +46,15 @@ def decode(df: DataFrame, dims: DataFrame, dimension: str, how: str = "inner") -
     never shuffled for the lookup.
     """
     code_col, _ = DIMENSIONS[dimension]
-    table = bounded_broadcast(dimension_table(dims, dimension), MAX_CODE_ROWS)
-    return df.join(table, code_col, how)
+    return df.join(bounded_broadcast(dimension_table(dims, dimension), MAX_CODE_ROWS), code_col, how)
+
+
+def decode_all(df: DataFrame, dims: DataFrame, how: str = "inner") -> DataFrame:
+    """Look up all three dimensions, with one size check for the three broadcasts."""
+    out = df
+    for dimension, table in _code_tables(dims).items():
+        out = out.join(table, DIMENSIONS[dimension][0], how)
+    return out
 
 
 def enrich(features: DataFrame, dims: DataFrame) -> DataFrame:
@@ -44,9 +62,7 @@ def enrich(features: DataFrame, dims: DataFrame) -> DataFrame:
 
     Rows whose sex, education or marriage code has no record are dropped.
     """
-    out = features
-    for dimension in ("sex", "education", "marriage"):
-        out = decode(out, dims, dimension)
+    out = decode_all(features, dims)
     return out.select(*features.columns, *[DIMENSIONS[d][1] for d in ("sex", "education", "marriage")])
 
 
@@ -57,9 +73,7 @@ def unmatched_codes(features: DataFrame, dims: DataFrame) -> DataFrame:
     left joins, its three (dimension, code, matched) triples are unpacked, and
     the unmatched ones are counted.
     """
-    looked_up = features
-    for dimension in ("sex", "education", "marriage"):
-        looked_up = decode(looked_up, dims, dimension, how="left")
+    looked_up = decode_all(features, dims, how="left")
     triples = F.array(
         *[
             F.struct(

@@ -199,11 +199,11 @@ def classify_lines(lines: DataFrame, with_reason: bool = False) -> DataFrame:
     )
     kept = F.col("_base") == F.lit("kept")
     kind = F.when(~kept, F.col("_base")).when(_is_good(), F.lit("good")).otherwise(F.lit("bad"))
-    verdict = numbers.select(*ids, kind.alias("kind"), "_parts", "_nums")
+    judged = numbers.select(*ids, kind.alias("kind"), "_parts", "_nums")
     # Observed metrics report the load quality of every action for free, and
     # the CollectMetrics node keeps later filters on ``kind`` from being pushed
     # below it, which would inline the parsing into the filter.
-    observed = verdict.observe(
+    observed = judged.observe(
         f"line_kinds_{uuid.uuid4().hex[:12]}",
         *[F.count_if(F.col("kind") == F.lit(k)).alias(k) for k in ("header", "junk", "good", "bad")],
     )

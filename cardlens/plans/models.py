@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators import classify as clf
+from cardlens.operators.materialize import materialize
 from cardlens.operators.reports import top_ranked
 from cardlens.plans.accounts import enriched_accounts
 from cardlens.plans.feed import enrich_current_accounts
@@ -24,8 +25,12 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_input(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows of the classifier input."""
-    rows = clf.train_test_split(clf.classifier_input(enriched_accounts(spark, tables_dir)))
+    """Training and test rows of the classifier input.
+
+    The labelled, split input is materialized once, so fitting and scoring
+    several models never re-parse the export lines.
+    """
+    rows = materialize(clf.train_test_split(clf.classifier_input(enriched_accounts(spark, tables_dir))))
     train = rows.where(F.col("split") == "train").drop("split")
     test = rows.where(F.col("split") == "test").drop("split")
     return train, test

@@ -9,7 +9,7 @@ from cardlens.functions.features import round_to_step
 from cardlens.operators import ingest
 from cardlens.operators import reports as rep
 from cardlens.operators.classify import split_side
-from cardlens.operators.decode import decode
+from cardlens.operators.decode import decode_all
 from cardlens.operators.features import account_features
 from cardlens.plans.accounts import (
     ENRICHED_COLUMNS,
@@ -88,9 +88,7 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     classified = ingest.classify_lines(lines_of(spark, tables_dir))
     feats = account_features(classified, keep=("kind",))
-    dims = dimensions_of(spark, tables_dir)
-    for dimension in ("sex", "education", "marriage"):
-        feats = decode(feats, dims, dimension, how="left")
+    feats = decode_all(feats, dimensions_of(spark, tables_dir), how="left")
     kind = F.col("kind")
     enriched = (kind == "good") & F.col("sex_name").isNotNull() & F.col("edu_name").isNotNull() & F.col(
         "marriage_name"

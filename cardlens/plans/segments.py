@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators import segment as seg
+from cardlens.operators.materialize import materialize
 from cardlens.operators.reports import default_rate
 from cardlens.plans.accounts import enriched_accounts
 from cardlens.schema import DEMOGRAPHIC_COLUMNS
@@ -20,7 +21,7 @@ def _standardized_with_context(spark: SparkSession, tables_dir: str) -> DataFram
     # profiles and rates need no join back to the enriched rows.
     keep = ("line_id", "cust_id", *DEMOGRAPHIC_COLUMNS, "limit_bal", "defaulted")
     enriched = enriched_accounts(spark, tables_dir)
-    return seg.standardize(enriched, keep=keep)
+    return materialize(seg.standardize(enriched, keep=keep))
 
 
 def _fitted(spark: SparkSession, tables_dir: str, k: int = 4):

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference results."""
+"""Helpers to compare Spark results with results of independent DuckDB SQL."""
 
 from __future__ import annotations
 
