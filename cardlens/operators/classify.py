@@ -190,6 +190,25 @@ def compare_accuracies(scored_by_model: Mapping[str, DataFrame]) -> DataFrame:
     return union
 
 
+def feature_importances(
+    spark: SparkSession, models: Mapping[str, PipelineModel], features: Sequence[str] = FEATURE_COLUMNS
+) -> DataFrame:
+    """Per tree-based model and feature: its impurity-based importance (summing to 1).
+
+    Importances are a property of the fitted model, held on the driver; the
+    result has one row per model and feature.
+    """
+    rows = []
+    for name, model in models.items():
+        stage = model.stages[-1]
+        if hasattr(stage, "featureImportances"):
+            values = stage.featureImportances.toArray().tolist()
+            rows += [(name, f, float(v)) for f, v in zip(features, values)]
+    return spark.createDataFrame(rows, "model string, feature string, importance double").orderBy(
+        "model", F.desc("importance"), "feature"
+    )
+
+
 def save_models(models: Mapping[str, PipelineModel], model_dir: str) -> None:
     for name, model in models.items():
         model.write().overwrite().save(f"{model_dir.rstrip('/')}/{name}")

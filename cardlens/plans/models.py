@@ -90,6 +90,13 @@ def classifier_comparison(spark: SparkSession, tables_dir: str, model_dir: str |
     return clf.compare_accuracies(_scored_test_rows(spark, tables_dir, model_dir))
 
 
+def tree_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impurity-based feature importances of the decision tree and random forest."""
+    train, _ = split_input(spark, tables_dir)
+    fitted = clf.fit_models(train, ["decision_tree", "random_forest"])
+    return clf.feature_importances(spark, fitted)
+
+
 def fit_account_scorer(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> PipelineModel:
     """Naive Bayes fitted on the training rows of the export accounts.
 

@@ -211,6 +211,15 @@ DEFAULT_RATE_BY_MARRIAGE_EDUCATION = _rate("marriage_name, edu_name")
 DEFAULT_RATE_BY_PAY_DURATION = _rate("avg_pay_dur")
 DEFAULT_RATE_BY_AGE_BUCKET = _rate("age")
 DEFAULT_RATE_BY_PERCENT_PAID = _rate("per_paid")
+DEFAULT_RATE_BY_LIMIT_BAND = _with(
+    """
+SELECT CAST(floor(limit_bal / 50000e0) * 50000 AS DOUBLE) AS limit_band, count(*) AS total,
+       CAST(sum(defaulted) AS BIGINT) AS defaults,
+       CAST(round(sum(defaulted) * 100e0 / count(*)) AS DOUBLE) AS per_default
+FROM enriched GROUP BY 1 ORDER BY 1
+"""
+)
+
 DEFAULT_RATE_BY_DELAY_MONTHS = _with(
     """
 SELECT CAST(floor(avg_pay_dur + 0.5) AS DOUBLE) AS delay_months, count(*) AS total,
@@ -563,6 +572,7 @@ ORACLES = {
     "default_rate_by_percent_paid": DEFAULT_RATE_BY_PERCENT_PAID,
     "default_rate_reports": DEFAULT_RATE_REPORTS,
     "default_rate_by_sex_legacy_codes": DEFAULT_RATE_BY_SEX_LEGACY_CODES,
+    "default_rate_by_limit_band": DEFAULT_RATE_BY_LIMIT_BAND,
     "row_counts": ROW_COUNTS,
     "column_means": COLUMN_MEANS,
     "column_stddevs": COLUMN_STDDEVS,

@@ -59,6 +59,18 @@ def default_rate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.default_rate_reports(enriched_accounts(spark, tables_dir))
 
 
+def default_rate_by_limit_band(spark: SparkSession, tables_dir: str, band: float = 50_000.0) -> DataFrame:
+    """Default rate per credit-limit band (lower edge of each ``band``-wide band).
+
+    The credit limit is parsed with every account but feeds no other report
+    or model; this shows whether default risk moves with it.
+    """
+    enriched = enriched_accounts(spark, tables_dir).withColumn(
+        "limit_band", (F.floor(F.col("limit_bal") / F.lit(band)) * F.lit(band)).cast("double")
+    )
+    return rep.default_rate(enriched, ["limit_band"])
+
+
 def default_rate_by_sex_legacy_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default rate per sex when 'F' is coded 0, as older exports did."""
     return rep.default_rate(legacy_enriched_accounts(spark, tables_dir), ["sex_name"])

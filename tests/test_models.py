@@ -94,3 +94,11 @@ def test_kmeans_cost_falls_within_bounds(spark, tables):
     z = segments.standardize(spark, tables)
     total = z.agg(*[F.sum(F.col(c) * F.col(c)) for c in seg.Z_COLUMNS]).first()
     assert all(0 <= c <= sum(total) + 1e-6 for c in costs.values())
+
+
+def test_feature_importances_sum_to_one_per_model(spark, tables):
+    rows = models.tree_feature_importances(spark, tables).collect()
+    for name in ("decision_tree", "random_forest"):
+        values = [r.importance for r in rows if r.model == name]
+        assert len(values) == 8 and all(v >= 0 for v in values)
+        assert sum(values) == pytest.approx(1.0)
