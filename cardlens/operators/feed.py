@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.features import is_valid_sex_token, sex_code
+from cardlens.operators.joins import many_to_one_join
 from cardlens.operators.ordered import min_over_later, next_in_group, time_chunk
 from cardlens.operators.reports import top_ranked
 from cardlens.schema import ACCOUNT_FIELDS
@@ -196,21 +197,56 @@ def snapshot_history(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     (customer, hour) and stitched across hours, so a customer with a huge
     history does not land on one task.
     """
-    valid = distinct_records(feed.where(is_valid())).select(
-        "record_id",
-        "cust_id",
-        "extracted_at",
-        "loaded_at",
-        time_chunk(F.col("extracted_at"), chunk_unit).alias("_chunk"),
-    )
-    linked = next_in_group(valid, "cust_id", "_chunk", SNAPSHOT_ORDER, "extracted_at", "valid_to")
+    return snapshot_history_table(feed, chunk_unit).drop("loaded_at")
+
+
+HISTORY_COLUMNS = ["record_id", "cust_id", "valid_from", "valid_to", "is_current", "loaded_at"]
+
+
+def snapshot_history_table(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+    """The stored form of :func:`snapshot_history`: its columns plus ``loaded_at``,
+    which later merges need to order snapshots extracted at the same instant."""
+    valid = distinct_records(feed.where(is_valid())).select("record_id", "cust_id", "extracted_at", "loaded_at")
+    return _intervals(valid, chunk_unit)
+
+
+def _intervals(snapshots: DataFrame, chunk_unit: str) -> DataFrame:
+    chunked = snapshots.withColumn("_chunk", time_chunk(F.col("extracted_at"), chunk_unit))
+    linked = next_in_group(chunked, "cust_id", "_chunk", SNAPSHOT_ORDER, "extracted_at", "valid_to")
     return linked.select(
         "record_id",
         "cust_id",
         F.col("extracted_at").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
+        "loaded_at",
+    )
+
+
+def merge_snapshot_history(history: DataFrame, feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+    """The history table after merging newly arrived feed rows into it.
+
+    Only the tail of each affected customer's history is rebuilt: from its
+    earliest new extraction time ``t0`` on, plus the snapshot just before it,
+    whose interval the new one closes.  Rows that ended before ``t0`` keep
+    their interval, because no new snapshot falls inside it.  Records already
+    in the history (resends) change nothing.
+    """
+    known = history.select("record_id")
+    arrived = (
+        distinct_records(feed.where(is_valid()))
+        .select("record_id", "cust_id", "extracted_at", "loaded_at")
+        .join(known, "record_id", "left_anti")
+    )
+    starts = arrived.groupBy("cust_id").agg(F.min("extracted_at").alias("_t0"))
+    marked = many_to_one_join(history, starts, "cust_id", how="left")
+    settled = F.col("_t0").isNull() | (F.col("valid_to").isNotNull() & (F.col("valid_to") < F.col("_t0")))
+    kept = marked.where(settled).select(*HISTORY_COLUMNS)
+    reopened = marked.where(~settled).select(
+        "record_id", "cust_id", F.col("valid_from").alias("extracted_at"), "loaded_at"
     )
+    rebuilt = _intervals(reopened.unionByName(arrived), chunk_unit)
+    return kept.unionByName(rebuilt.select(*HISTORY_COLUMNS))
 
 
 def approx_distinct_customers(feed: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -45,16 +45,20 @@ def many_to_one_join(
     key: str,
     hot_share: float = 0.01,
     min_rows: int = 10_000,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of a table with skewed keys to a table unique on ``key``.
+    """Join a table with skewed keys to a table unique on ``key``.
 
     Rows of keys that hold a large share of ``many`` are joined by
     broadcasting the matching rows of ``one`` (at most ``1 / hot_share`` rows,
     since ``one`` is unique on the key), so the hot rows never shuffle.  The
-    remaining rows use an ordinary shuffle join on the key.
+    remaining rows use an ordinary shuffle join on the key.  ``how`` is any
+    join that keeps ``many`` on the left: inner, left, left_semi or left_anti.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
     hot = F.broadcast(hot_keys(many, key, hot_share, min_rows))
     hot_many = many.join(hot, key, "left_semi")
     cold_many = many.join(hot, key, "left_anti")
     hot_one = F.broadcast(one.join(hot, key, "left_semi"))
-    return hot_many.join(hot_one, key, "inner").unionByName(cold_many.join(one, key, "inner"))
+    return hot_many.join(hot_one, key, how).unionByName(cold_many.join(one, key, how))

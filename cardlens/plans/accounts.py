@@ -118,6 +118,11 @@ def prepare_enriched_accounts(spark: SparkSession, tables_dir: str) -> DataFrame
     return enriched
 
 
+def write_enriched_accounts(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the enriched accounts table as Parquet."""
+    enriched_accounts(spark, tables_dir).write.mode("overwrite").parquet(path)
+
+
 def legacy_enriched_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched accounts with the original coding 'F' -> 0, which drops 'F' rows."""
     return enriched_accounts(spark, tables_dir, LEGACY_SEX_LETTER_CODES)
@@ -139,7 +144,7 @@ def write_accounts(spark: SparkSession, tables_dir: str, accounts_path: str, qua
     Both come from one classification of the lines, persisted in between so
     the lines are parsed once.
     """
-    classified = ingest.classify_lines(ingest.drop_junk_lines(lines_of(spark, tables_dir))).persist()
+    classified = ingest.classify_lines(ingest.drop_junk_lines(lines_of(spark, tables_dir)), with_reason=True).persist()
     try:
         classified.where(F.col("kind") == "good").select("line_id", *ACCOUNT_FIELDS).write.mode(
             "overwrite"

@@ -45,6 +45,34 @@ def write_current_default_rates(spark: SparkSession, tables_dir: str, path: str)
     current_default_rates(spark, tables_dir).write.mode("overwrite").parquet(path)
 
 
+def write_current_accounts(spark: SparkSession, tables_dir: str, current_path: str, quarantine_path: str) -> None:
+    """Write the current accounts table and the feed quarantine.
+
+    The current table is bucketed-by-hash on cust_id at write time
+    (``repartition`` on the key), so later joins on the key read it in
+    key-clustered files.
+    """
+    current = current_accounts(spark, tables_dir)
+    current.repartition("cust_id").sortWithinPartitions("cust_id").write.mode("overwrite").parquet(current_path)
+    feed_quarantine(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
+
+
+def write_snapshot_history(
+    spark: SparkSession, tables_dir: str, history_out: str, history_in: str | None = None
+) -> None:
+    """Write the snapshot history: built from the feed, or merged into ``history_in``.
+
+    ``history_out`` must differ from ``history_in`` (a table cannot be
+    overwritten while it is read); keep them as successive versions.
+    """
+    feed = feed_of(spark, tables_dir)
+    if history_in is None:
+        table = fd.snapshot_history_table(feed)
+    else:
+        table = fd.merge_snapshot_history(spark.read.parquet(history_in), feed)
+    table.write.mode("overwrite").parquet(history_out)
+
+
 def sex_token_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per written form of sex and the code it maps to."""
     return fd.sex_token_audit(feed_of(spark, tables_dir))

@@ -81,3 +81,26 @@ def test_hot_key_join_equals_plain_join(spark):
     split = many_to_one_join(many, one, "cust_id", hot_share=0.1, min_rows=10)
     plain = many.join(one, "cust_id")
     assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
+
+
+def test_history_merge_equals_full_rebuild(spark):
+    from cardlens.operators.feed import merge_snapshot_history, snapshot_history_table
+
+    rows = feed_rows(seed=11)
+    feed = spark.createDataFrame(rows, ACCOUNT_FEED_SCHEMA)
+    # Split the made-up feed by load time: the later loads include late, older snapshots.
+    cut = BASE + dt.timedelta(days=3)
+    first = feed.where(F.col("loaded_at") < F.lit(cut))
+    history = snapshot_history_table(first)
+    merged = merge_snapshot_history(history, feed)  # the whole feed again: resends must change nothing
+    want = snapshot_history_table(feed)
+    assert sorted(merged.collect()) == sorted(want.collect())
+
+
+def test_many_to_one_left_and_anti_joins(spark):
+    many = spark.createDataFrame([(i, 0 if i % 3 else i % 70) for i in range(3000)], "outcome_id long, cust_id long")
+    one = spark.createDataFrame([(c, f"name{c}") for c in range(40)], "cust_id long, name string")
+    for how in ("left", "left_anti", "left_semi"):
+        split = many_to_one_join(many, one, "cust_id", hot_share=0.1, min_rows=10, how=how)
+        plain = many.join(one, "cust_id", how)
+        assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
