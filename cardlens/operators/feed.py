@@ -164,7 +164,10 @@ def late_arrivals(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     customer's later extractions, computed per (customer, hour) with the
     boundaries stitched across hours, so a huge customer is spread out.
     """
-    records = distinct_records(feed).select(
+    # Resent copies are equal rows: they neither change the minimum below nor
+    # count as "another record", so they are dropped only from the (few) late
+    # rows at the end instead of shuffling the whole feed by record_id.
+    records = feed.select(
         "record_id",
         "cust_id",
         "batch_id",
@@ -178,14 +181,18 @@ def late_arrivals(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     newer_first = F.coalesce(
         F.col("cust_id").isNotNull() & (F.col("_later_min_load") < F.col("loaded_at")), F.lit(False)
     )
-    return with_later.where(is_late()).select(
-        "record_id",
-        "cust_id",
-        "batch_id",
-        "extracted_at",
-        "loaded_at",
-        delay_hours.alias("delay_hours"),
-        newer_first.alias("arrived_after_newer"),
+    return (
+        with_later.where(is_late())
+        .select(
+            "record_id",
+            "cust_id",
+            "batch_id",
+            "extracted_at",
+            "loaded_at",
+            delay_hours.alias("delay_hours"),
+            newer_first.alias("arrived_after_newer"),
+        )
+        .dropDuplicates(["record_id"])
     )
 
 
@@ -206,13 +213,16 @@ HISTORY_COLUMNS = ["record_id", "cust_id", "valid_from", "valid_to", "is_current
 def snapshot_history_table(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     """The stored form of :func:`snapshot_history`: its columns plus ``loaded_at``,
     which later merges need to order snapshots extracted at the same instant."""
-    valid = distinct_records(feed.where(is_valid())).select("record_id", "cust_id", "extracted_at", "loaded_at")
+    valid = feed.where(is_valid()).select("record_id", "cust_id", "extracted_at", "loaded_at")
     return _intervals(valid, chunk_unit)
 
 
 def _intervals(snapshots: DataFrame, chunk_unit: str) -> DataFrame:
+    """Intervals of snapshots; resent copies (equal rows) are dropped on the way."""
     chunked = snapshots.withColumn("_chunk", time_chunk(F.col("extracted_at"), chunk_unit))
-    linked = next_in_group(chunked, "cust_id", "_chunk", SNAPSHOT_ORDER, "extracted_at", "valid_to")
+    linked = next_in_group(
+        chunked, "cust_id", "_chunk", SNAPSHOT_ORDER, "extracted_at", "valid_to", drop_copies_of="record_id"
+    )
     return linked.select(
         "record_id",
         "cust_id",

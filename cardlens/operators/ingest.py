@@ -169,7 +169,9 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
     spark = lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
+        # Hash on the line key: deterministic on retry without the local sort
+        # that a round-robin repartition needs.
+        return lines.repartition(cores, "line_id")
     return lines
 
 

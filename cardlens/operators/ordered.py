@@ -34,13 +34,23 @@ def next_in_group(
     order: Sequence[str],
     value: str,
     out: str,
+    drop_copies_of: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the next row of the same ``key`` in ``order``.
 
     Null for each key's last row.  ``chunk`` must be ordered with ``order``
-    (see the module notes).
+    (see the module notes).  With ``drop_copies_of``, rows repeating the
+    previous row's value of that column (exact copies, which sort next to
+    each other) are dropped first, inside the same window partitions, so
+    de-duplication costs no shuffle of its own.
     """
     within = Window.partitionBy(key, chunk).orderBy(*order)
+    if drop_copies_of is not None:
+        df = (
+            df.withColumn("_previous", F.lag(drop_copies_of).over(within))
+            .where(F.coalesce(F.col("_previous") != F.col(drop_copies_of), F.lit(True)))
+            .drop("_previous")
+        )
     rows = df.withColumn("_next", F.lead(value).over(within))
     firsts = (
         df.groupBy(key, chunk)
