@@ -14,6 +14,7 @@ from cardlens.operators import decode as dec
 from cardlens.operators import ingest
 from cardlens.operators.features import account_features as features_of
 from cardlens.operators.features import project_demographics as demographics_of
+from cardlens.operators.sql import publish
 from cardlens.schema import ACCOUNT_FIELDS, FEATURE_TABLE_COLUMNS, NAME_COLUMNS
 from cardlens.sources.codes import json_dimensions as parse_dimensions
 from cardlens.sources.tables import read_table
@@ -114,7 +115,7 @@ def enriched_accounts(
 def prepare_enriched_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched accounts table, also published as a temp view for SQL reports."""
     enriched = enriched_accounts(spark, tables_dir)
-    enriched.createOrReplaceTempView(ENRICHED_VIEW)
+    publish(enriched, ENRICHED_VIEW)
     return enriched
 
 

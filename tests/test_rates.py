@@ -65,3 +65,12 @@ def test_combined_reports_label_and_total(spark):
     for rows in by_report.values():
         assert sum(r.total for r in rows) == 3 and sum(r.defaults for r in rows) == 2
     assert all(r.marriage_name is None and r.avg_pay_dur is None for r in by_report["sex"])
+
+
+def test_sql_report_over_published_view_matches(spark):
+    from cardlens.operators.sql import default_rate_sql, publish
+
+    df = expand(spark, BY_MARRIAGE_EDUCATION, ["marriage_name", "edu_name"], "marriage_name string, edu_name string")
+    view = publish(df, "rates_test_accounts")
+    by = ["marriage_name", "edu_name"]
+    assert default_rate_sql(spark, view, by).collect() == default_rate(df, by).collect()
