@@ -93,12 +93,23 @@ def feed_batch_summary(feed: DataFrame) -> DataFrame:
 
     Three stacked hash aggregations (record, customer, batch) instead of
     several COUNT DISTINCTs, which Spark would evaluate by expanding every row
-    once per distinct column.
+    once per distinct column.  The rows are clustered once by (batch,
+    customer), which serves the first two aggregations, so only the small
+    per-customer partials move again.  A customer's rows are spread over the
+    batches, so even a customer holding a large share of the feed is split.
     """
-    per_record = feed.groupBy("batch_id", "cust_id", "record_id").agg(
+    flagged = feed.select(
+        "batch_id",
+        "cust_id",
+        "record_id",
+        (~is_valid()).cast("int").alias("_invalid"),
+        is_late().cast("int").alias("_late"),
+    )
+    clustered = flagged.repartition("batch_id", "cust_id")
+    per_record = clustered.groupBy("batch_id", "cust_id", "record_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.max((~is_valid()).cast("int")).alias("invalid"),
-        F.max(is_late().cast("int")).alias("late"),
+        F.max("_invalid").alias("invalid"),
+        F.max("_late").alias("late"),
     )
     per_customer = per_record.groupBy("batch_id", "cust_id").agg(
         F.sum("copies").alias("rows"),
