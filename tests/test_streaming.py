@@ -51,3 +51,21 @@ def test_file_ingest_processes_each_file_once(spark, scratch):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
     done = fi.read_done_files(spark, f"{scratch}/done").collect()
     assert sorted(r.file_name for r in done) == names
+
+
+def test_default_rate_by_sex_stream_retracts_replaced_rows(spark, scratch):
+    from cardlens.operators.reports import default_rate
+    from cardlens.plans.accounts import dimensions_of
+    from cardlens.plans.feed import enrich_current_accounts
+
+    tables = data_dir("sf0.001")
+    feed = read_table(spark, tables, "account_feed").withColumn("_month", F.date_format("loaded_at", "yyyy-MM"))
+    months = [r[0] for r in feed.select("_month").distinct().orderBy("_month").collect()]
+    landing, dims = f"{scratch}/landing", dimensions_of(spark, tables)
+    for part in (months[:6], months[6:]):
+        land(feed, "_month", landing, part)
+        sf.start_current_accounts(sf.read_feed_stream(spark, landing), f"{scratch}/changes", f"{scratch}/ck1").awaitTermination()
+        sf.start_default_rate_by_sex(spark, f"{scratch}/changes", dims, f"{scratch}/deltas", f"{scratch}/ck2").awaitTermination()
+    got = sf.read_default_rate_by_sex(spark, f"{scratch}/deltas").collect()
+    want = default_rate(enrich_current_accounts(spark, tables), ["sex_name"]).collect()
+    assert got == want
