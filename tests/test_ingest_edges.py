@@ -119,3 +119,15 @@ def test_file_summary_adds_up(spark):
     assert r.lines == len(EDGE_LINES) + len(BAD_LINES)
     assert r.header_lines + r.junk_lines + r.good_lines + r.bad_lines == r.lines
     assert (r.header_lines, r.junk_lines, r.good_lines) == (1, 1, 8)
+
+
+def test_raw_export_text_files_ingest_like_the_lines_table(spark, scratch):
+    from cardlens.sources.lines import read_export_files
+
+    path = f"{scratch}/exports"
+    spark.createDataFrame([(v,) for v in EDGE_LINES + BAD_LINES], "value string").coalesce(1).write.text(path)
+    lines = read_export_files(spark, path)
+    assert lines.count() == len(EDGE_LINES) + len(BAD_LINES)
+    assert lines.select("line_id").distinct().count() == lines.count()
+    got = sorted(r.cust_id for r in ingest.ingest_accounts(lines).collect())
+    assert got == [1, 2, 3, 4, 5, 6, 7, 8]
