@@ -21,10 +21,11 @@ def dimension_table(dims: DataFrame, dimension: str) -> DataFrame:
     is used.
     """
     code_col, name_col = DIMENSIONS[dimension]
-    return (
-        dims.where((F.col("dimension") == F.lit(dimension)) & F.col("code").isNotNull())
-        .groupBy(F.col("code").alias(code_col))
-        .agg(F.min("name").alias(name_col))
+    # Grouping all dimensions first keeps this subplan the same for the three
+    # lookups, so Spark computes (and shuffles) it once and reuses it.
+    unique = dims.where(F.col("code").isNotNull()).groupBy("dimension", "code").agg(F.min("name").alias("name"))
+    return unique.where(F.col("dimension") == F.lit(dimension)).select(
+        F.col("code").alias(code_col), F.col("name").alias(name_col)
     )
 
 
