@@ -69,3 +69,30 @@ def test_default_rate_by_sex_stream_retracts_replaced_rows(spark, scratch):
     got = sf.read_default_rate_by_sex(spark, f"{scratch}/deltas").collect()
     want = default_rate(enrich_current_accounts(spark, tables), ["sex_name"]).collect()
     assert got == want
+
+
+def test_late_drop_counts_agree_with_the_watermark_metric(spark, scratch):
+    tables = data_dir("sf0.01")
+    feed = read_table(spark, tables, "account_feed").withColumn("_month", F.date_format("loaded_at", "yyyy-MM"))
+    months = [r[0] for r in feed.select("_month").distinct().orderBy("_month").collect()]
+    landing = f"{scratch}/landing"
+    land(feed, "_month", landing, months)
+    kept, seen = sf.start_late_drop_counts(sf.read_feed_stream(spark, landing), f"{scratch}/counts", f"{scratch}/ck")
+    kept.awaitTermination()
+    seen.awaitTermination()
+    dropped_by_spark = sum(
+        op.numRowsDroppedByWatermark for p in kept.recentProgress for op in p.stateOperators
+    )
+    rows = sf.read_late_drop_counts(spark, f"{scratch}/counts").collect()
+    assert rows and all(r.dropped_late >= 0 for r in rows)
+    assert sum(r.dropped_late for r in rows) == dropped_by_spark
+    # every counted row is a feed row of that day
+    per_day = {r.day: r.snapshots + r.dropped_late for r in rows}
+    total = {
+        r.day: r.n
+        for r in read_table(spark, tables, "account_feed")
+        .groupBy(sf.utc_day("extracted_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    assert all(per_day[d] == total[d] for d in per_day)
