@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.joins import bounded_broadcast
+from cardlens.operators.joins import bounded_broadcast, bounded_local
 from cardlens.schema import DIMENSIONS
 
 # Decode tables are code lists (a handful of rows each); anything bigger than
@@ -20,24 +20,27 @@ def dimension_table(dims: DataFrame, dimension: str) -> DataFrame:
     two records give one code different names, the first name in text order
     is used.
     """
-    code_col, name_col = DIMENSIONS[dimension]
-    # Grouping all dimensions first keeps this subplan the same for the three
-    # lookups, so Spark computes (and shuffles) it once and reuses it.
     unique = dims.where(F.col("code").isNotNull()).groupBy("dimension", "code").agg(F.min("name").alias("name"))
+    return _one_dimension(unique, dimension)
+
+
+def _one_dimension(unique: DataFrame, dimension: str) -> DataFrame:
+    code_col, name_col = DIMENSIONS[dimension]
     return unique.where(F.col("dimension") == F.lit(dimension)).select(
         F.col("code").alias(code_col), F.col("name").alias(name_col)
     )
 
 
 def _code_tables(dims: DataFrame) -> dict[str, DataFrame]:
-    """The three per-dimension code tables, marked for broadcast when bounded.
+    """The three per-dimension code tables, broadcast when bounded.
 
-    One ``limit``-count on the whole record table bounds all three tables,
-    so the size check costs one small job however many lookups follow.
+    One bounded read of the unique code rows serves all three lookups.
     """
-    small = dims.limit(MAX_CODE_ROWS + 1).count() <= MAX_CODE_ROWS
-    tables = {d: dimension_table(dims, d) for d in DIMENSIONS}
-    return {d: F.broadcast(t) if small else t for d, t in tables.items()}
+    unique = dims.where(F.col("code").isNotNull()).groupBy("dimension", "code").agg(F.min("name").alias("name"))
+    local = bounded_local(unique, MAX_CODE_ROWS)
+    if local is None:
+        return {d: _one_dimension(unique, d) for d in DIMENSIONS}
+    return {d: F.broadcast(_one_dimension(local, d)) for d in DIMENSIONS}
 
 
 def decode(df: DataFrame, dims: DataFrame, dimension: str, how: str = "inner") -> DataFrame:

@@ -11,15 +11,28 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+def bounded_local(small: DataFrame, max_rows: int) -> DataFrame | None:
+    """A local copy of ``small`` if it has at most ``max_rows`` rows, else None.
+
+    Reads at most ``max_rows + 1`` rows, so a large table costs no more than
+    that to reject.
+    """
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return small.sparkSession.createDataFrame(rows, small.schema)
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast after checking that it has at most ``max_rows``.
+    """``small`` ready for a broadcast join, after checking it has at most ``max_rows``.
 
-    The check is a ``limit(max_rows + 1)`` count, so it stops reading early on
-    a table that turns out to be large; in that case the table is returned
-    unmarked and the optimizer (with AQE) picks a shuffle join.
+    Within the bound, the checked rows become a local relation that is
+    broadcast as is, so the table is not computed a second time for the
+    join.  A table beyond the bound is returned unmarked and the optimizer
+    (with AQE) picks a shuffle join.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    local = bounded_local(small, max_rows)
+    return small if local is None else F.broadcast(local)
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01, min_rows: int = 10_000) -> DataFrame:
