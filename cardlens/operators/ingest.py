@@ -1,8 +1,7 @@
 """Parse raw export lines into typed accounts, setting bad lines aside.
 
-Every line is classified as ``header`` (starts with
-``CUSTID``), ``junk`` (starts with ``aaaaa``), or a kept line that is either
-good or bad.  A kept line is good when it has at least 25 comma-separated
+Every line is classified as ``header`` (starts with ``CUSTID``), ``junk``
+(starts with ``aaaaa``), or a kept line that is either good or bad.  A kept line is good when it has at least 25 comma-separated
 fields, each of the first 25 is an ASCII decimal number (the sex field may also
 be exactly ``M`` or ``F``), the id, codes and label are whole, and the label is
 0 or 1.  Everything runs as JVM expressions; no line passes through Python.

@@ -96,3 +96,30 @@ def test_late_drop_counts_agree_with_the_watermark_metric(spark, scratch):
         .collect()
     }
     assert all(per_day[d] == total[d] for d in per_day)
+
+
+def test_file_ingest_replays_a_batch_stopped_before_its_commit(spark, scratch):
+    import os
+
+    lines = read_table(spark, data_dir("sf0.001"), "account_lines")
+    # Cut the one export file into three made-up files, one micro-batch each.
+    parts = lines.withColumn("file_name", F.concat(F.col("file_name"), F.lit("#"), (F.col("line_no") % 3).cast("string")))
+    names = [r[0] for r in parts.select("file_name").distinct().orderBy("file_name").collect()]
+    landing = f"{scratch}/landing"
+    land(parts.withColumn("_k", F.col("file_name")), "_k", landing, names)
+    args = (f"{scratch}/accounts", f"{scratch}/quarantine", f"{scratch}/done", f"{scratch}/ckpt")
+    fi.start_file_ingest(spark, landing, *args).awaitTermination()
+    commits = sorted(int(n) for n in os.listdir(f"{scratch}/ckpt/commits") if n.isdigit())
+    # As if the run stopped after the last batch wrote its output but before it committed.
+    # (The local file system keeps a checksum file beside it; a stop before
+    # the commit leaves neither.)
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        path = f"{scratch}/ckpt/commits/{name}"
+        if os.path.exists(path):
+            os.remove(path)
+    fi.start_file_ingest(spark, landing, *args).awaitTermination()
+    got = fi.read_ingested_accounts(spark, f"{scratch}/accounts")
+    want = ingest_accounts(parts)
+    assert got.count() == want.count()
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    assert sorted(r.file_name for r in fi.read_done_files(spark, f"{scratch}/done").collect()) == names
