@@ -78,6 +78,18 @@ def current_accounts(feed: DataFrame) -> DataFrame:
     return latest_per_customer(feed.where(is_valid()))
 
 
+def merge_current_accounts(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """The current-accounts table after an upsert of newly arrived feed rows.
+
+    The previous version already holds one valid row per customer, so the
+    new version is the latest snapshot per customer over the previous rows
+    and the arrived valid rows: resends and older late snapshots lose to the
+    stored row.  The reduction combines map-side like :func:`current_accounts`.
+    """
+    arrived = feed.where(is_valid()).select(*CURRENT_COLUMNS)
+    return latest_per_customer(current.select(*CURRENT_COLUMNS).unionByName(arrived))
+
+
 def sex_token_audit(feed: DataFrame) -> DataFrame:
     """Rows per exact sex token (null included) and the code it maps to, if any."""
     return (

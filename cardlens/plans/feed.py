@@ -45,14 +45,25 @@ def write_current_default_rates(spark: SparkSession, tables_dir: str, path: str)
     current_default_rates(spark, tables_dir).write.mode("overwrite").parquet(path)
 
 
-def write_current_accounts(spark: SparkSession, tables_dir: str, current_path: str, quarantine_path: str) -> None:
+def write_current_accounts(
+    spark: SparkSession,
+    tables_dir: str,
+    current_path: str,
+    quarantine_path: str,
+    current_in: str | None = None,
+) -> None:
     """Write the current accounts table and the feed quarantine.
 
-    The current table is bucketed-by-hash on cust_id at write time
-    (``repartition`` on the key), so later joins on the key read it in
-    key-clustered files.
+    With ``current_in`` (the previous version, a different path) the feed
+    rows are upserted into it instead of rebuilding from the whole feed.  The
+    table is hash-partitioned on cust_id and sorted within files at write
+    time, so later joins and lookups on the key read clustered files.
     """
-    current = current_accounts(spark, tables_dir)
+    feed = feed_of(spark, tables_dir)
+    if current_in is None:
+        current = fd.current_accounts(feed)
+    else:
+        current = fd.merge_current_accounts(spark.read.parquet(current_in), feed)
     current.repartition("cust_id").sortWithinPartitions("cust_id").write.mode("overwrite").parquet(current_path)
     feed_quarantine(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
 

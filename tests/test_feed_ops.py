@@ -104,3 +104,14 @@ def test_many_to_one_left_and_anti_joins(spark):
         split = many_to_one_join(many, one, "cust_id", hot_share=0.1, min_rows=10, how=how)
         plain = many.join(one, "cust_id", how)
         assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
+
+
+def test_current_accounts_upsert_equals_rebuild(spark):
+    from cardlens.operators.feed import merge_current_accounts
+
+    feed = spark.createDataFrame(feed_rows(seed=5), ACCOUNT_FEED_SCHEMA)
+    cut = BASE + dt.timedelta(days=2)
+    before = current_accounts(feed.where(F.col("loaded_at") < F.lit(cut)))
+    arrived = feed.where(F.col("loaded_at") >= F.lit(cut))
+    merged = merge_current_accounts(before, arrived)
+    assert sorted(merged.collect()) == sorted(current_accounts(feed).collect())

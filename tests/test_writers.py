@@ -28,3 +28,12 @@ def test_write_current_and_history_versions(spark, scratch):
     assert sorted(v1) == sorted(v2)  # merging the same feed again changes nothing
     current = {r.cust_id: r.record_id for r in feed.current_accounts(spark, tables).collect()}
     assert {r.cust_id: r.record_id for r in v2 if r.is_current} == current
+
+
+def test_current_accounts_upsert_into_previous_version(spark, scratch):
+    tables = data_dir("sf0.001")
+    feed.write_current_accounts(spark, tables, f"{scratch}/cur/v1", f"{scratch}/q1")
+    feed.write_current_accounts(spark, tables, f"{scratch}/cur/v2", f"{scratch}/q2", current_in=f"{scratch}/cur/v1")
+    want = feed.current_accounts(spark, tables)
+    got = spark.read.parquet(f"{scratch}/cur/v2")
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
