@@ -102,3 +102,29 @@ def test_feature_importances_sum_to_one_per_model(spark, tables):
         values = [r.importance for r in rows if r.model == name]
         assert len(values) == 8 and all(v >= 0 for v in values)
         assert sum(values) == pytest.approx(1.0)
+
+
+def test_segmentation_is_a_converged_clustering(spark, tables):
+    seg_rows = segments.customer_segmentation(spark, tables)
+    means = {
+        r.cluster: [r[f"m{i}"] for i in range(4)]
+        for r in seg_rows.groupBy("cluster").agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(seg.Z_COLUMNS)]).collect()
+    }
+    for r in seg_rows.collect():
+        z = [r[c] for c in seg.Z_COLUMNS]
+        d = {k: math.dist(z, m) for k, m in means.items()}
+        assert d[r.cluster] <= min(d.values()) + 1e-6
+    centers = {r.cluster: [r.c_sex, r.c_education, r.c_marriage, r.c_age] for r in segments.kmeans_fit(spark, tables).collect()}
+    assert all(math.dist(centers[k], means[k]) <= 1e-4 for k in centers)
+
+
+def test_profiles_standardize_to_the_centers(spark, tables):
+    centers = {r.cluster: [r.c_sex, r.c_education, r.c_marriage, r.c_age] for r in segments.kmeans_fit(spark, tables).collect()}
+    enriched = enriched_accounts(spark, tables)
+    stats = enriched.agg(
+        *[F.avg(c).alias(f"m_{c}") for c in ("sex", "education", "marriage", "age")],
+        *[F.stddev_samp(c).alias(f"s_{c}") for c in ("sex", "education", "marriage", "age")],
+    ).first()
+    for p in segments.segment_profiles(spark, tables).collect():
+        z = [(p[f"mean_{c}"] - stats[f"m_{c}"]) / stats[f"s_{c}"] for c in ("sex", "education", "marriage", "age")]
+        assert math.dist(z, centers[p.cluster]) <= 1e-4
