@@ -128,3 +128,25 @@ def test_profiles_standardize_to_the_centers(spark, tables):
     for p in segments.segment_profiles(spark, tables).collect():
         z = [(p[f"mean_{c}"] - stats[f"m_{c}"]) / stats[f"s_{c}"] for c in ("sex", "education", "marriage", "age")]
         assert math.dist(z, centers[p.cluster]) <= 1e-4
+
+
+def test_top_risk_accounts_rank_the_scores(spark, tables):
+    top = models.top_default_risk_accounts(spark, tables).collect()
+    scores = sorted(
+        ((-r.p_default, r.cust_id) for r in models.score_current_accounts(spark, tables).collect())
+    )[:100]
+    assert [r.rank for r in top] == list(range(1, len(top) + 1))
+    assert [(-r.p_default, r.cust_id) for r in top] == scores
+
+
+def test_naive_bayes_accuracy_agrees_across_reports(spark, tables):
+    acc = {r.model: r.accuracy for r in models.classifier_comparison(spark, tables).collect()}
+    assert acc["naive_bayes"] == models.classification_accuracy(spark, tables).first().accuracy
+
+
+def test_cost_for_four_matches_the_fitted_centers(spark, tables):
+    costs = {r.k: r.cost for r in segments.kmeans_cost_by_k(spark, tables).collect()}
+    centers = {r.cluster: [r.c_sex, r.c_education, r.c_marriage, r.c_age] for r in segments.kmeans_fit(spark, tables).collect()}
+    rows = segments.standardize(spark, tables).collect()
+    cost = sum(min(math.dist([r[c] for c in seg.Z_COLUMNS], m) ** 2 for m in centers.values()) for r in rows)
+    assert costs[4] == pytest.approx(cost, rel=1e-9)
