@@ -10,6 +10,7 @@ upstream file layout.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -97,12 +98,20 @@ def fit_models(
     seed: int = 1,
     partitions: int | None = None,
     features: Sequence[str] = FEATURE_INPUTS,
+    parallelism: int = 3,
 ) -> dict[str, PipelineModel]:
-    """Fit the named classifiers on the same (persisted) training rows."""
+    """Fit the named classifiers on the same (persisted) training rows.
+
+    The fits are independent, so up to ``parallelism`` of them run as
+    concurrent Spark jobs (as ``CrossValidator(parallelism=...)`` does);
+    each is seeded, so the models do not depend on the concurrency.
+    """
     laid_out = _with_double_label(training_layout(train, partitions)).persist()
     try:
         specs = estimators(seed)
-        return {name: _pipeline(specs[name], features).fit(laid_out) for name in names}
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
+            fitted = {name: pool.submit(_pipeline(specs[name], features).fit, laid_out) for name in names}
+            return {name: future.result() for name, future in fitted.items()}
     finally:
         laid_out.unpersist()
 

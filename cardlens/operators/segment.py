@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -80,11 +81,21 @@ def fit_costs(
     seed: int = 1,
     partitions: int | None = None,
     inputs: Sequence[str] = Z_COLUMNS,
+    parallelism: int = 4,
 ) -> list[tuple[int, float]]:
-    """Within-cluster squared distance of a k-means fit for each k (one persisted input)."""
+    """Within-cluster squared distance of a k-means fit for each k.
+
+    All fits read one persisted input; up to ``parallelism`` of them run as
+    concurrent Spark jobs, each seeded, so the costs do not depend on it.
+    """
     laid_out = assemble(training_layout(standardized, partitions), inputs).persist()
+
+    def cost(k: int) -> tuple[int, float]:
+        return int(k), float(kmeans_estimator(k, seed).fit(laid_out).summary.trainingCost)
+
     try:
-        return [(int(k), float(kmeans_estimator(k, seed).fit(laid_out).summary.trainingCost)) for k in ks]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(cost, ks))
     finally:
         laid_out.unpersist()
 
