@@ -27,3 +27,21 @@ def test_matches_reference_sql(spark, name, tables):
     expected = duck(folder).execute(ORACLES[name]).fetchall()
     actual = JOBS[name](spark, folder).collect()
     assert mismatches(actual, expected) == []
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_quarantines_hold_exactly_the_invalid_ids(spark, tables):
+    from cardlens.plans.oracle_sql import ENRICHED_STEPS, FEED_QUARANTINE_IDS
+
+    folder = data_dir(tables)
+    con = duck(folder)
+    feed_ids = {r[0] for r in con.execute(FEED_QUARANTINE_IDS).fetchall()}
+    assert {r.record_id for r in JOBS_EXTRA["feed_quarantine"](spark, folder).collect()} == feed_ids
+    bad_sql = f"WITH {ENRICHED_STEPS.strip()} SELECT line_id FROM kinds WHERE base = 'kept' AND line_id NOT IN (SELECT line_id FROM good)"
+    bad_ids = {r[0] for r in con.execute(bad_sql).fetchall()}
+    quarantined = JOBS_EXTRA["bad_line_quarantine"](spark, folder).collect()
+    assert {r.line_id for r in quarantined} == bad_ids
+    assert all(r.reason for r in quarantined)
+
+
+JOBS_EXTRA = {"feed_quarantine": feed.feed_quarantine, "bad_line_quarantine": accounts.bad_line_quarantine}
