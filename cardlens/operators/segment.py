@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,8 +142,3 @@ def segment_profiles(assigned: DataFrame) -> DataFrame:
         )
         .orderBy("cluster")
     )
-
-
-def unpack_vector(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    arr = vector_to_array(F.col(column))
-    return df.select(*[c for c in df.columns if c != column], *[F.get(arr, i).alias(n) for i, n in enumerate(names)])

@@ -51,6 +51,10 @@ def test_file_ingest_processes_each_file_once(spark, scratch):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
     done = fi.read_done_files(spark, f"{scratch}/done").collect()
     assert sorted(r.file_name for r in done) == names
+    from cardlens.operators.ingest import bad_line_quarantine
+
+    bad = fi.read_ingest_quarantine(spark, f"{scratch}/quarantine")
+    assert sorted(bad.collect()) == sorted(bad_line_quarantine(parts).select(*bad.columns).collect())
 
 
 def test_default_rate_by_sex_stream_retracts_replaced_rows(spark, scratch):

@@ -37,3 +37,19 @@ def test_current_accounts_upsert_into_previous_version(spark, scratch):
     want = feed.current_accounts(spark, tables)
     got = spark.read.parquet(f"{scratch}/cur/v2")
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_report_enriched_and_score_writers(spark, scratch):
+    from cardlens.plans import models
+
+    tables = data_dir("sf0.001")
+    for _ in range(2):  # the second run replaces the first run's reports
+        feed.write_current_default_rates(spark, tables, f"{scratch}/rates")
+    rates = spark.read.parquet(f"{scratch}/rates")
+    assert sorted(rates.collect()) == sorted(feed.current_default_rates(spark, tables).collect())
+    accounts.write_enriched_accounts(spark, tables, f"{scratch}/enriched")
+    assert spark.read.parquet(f"{scratch}/enriched").count() == accounts.enriched_accounts(spark, tables).count()
+    models.write_scores(spark, tables, f"{scratch}/models", f"{scratch}/scores")
+    scores = spark.read.parquet(f"{scratch}/scores")
+    assert scores.count() == scores.select("cust_id").distinct().count()
+    assert sorted(scores.collect()) == sorted(models.score_current_accounts(spark, tables).select(*scores.columns).collect())
