@@ -105,10 +105,9 @@ def feed_batch_summary(feed: DataFrame) -> DataFrame:
 
     Three stacked hash aggregations (record, customer, batch) instead of
     several COUNT DISTINCTs, which Spark would evaluate by expanding every row
-    once per distinct column.  The rows are clustered once by (batch,
-    customer), which serves the first two aggregations, so only the small
-    per-customer partials move again.  A customer's rows are spread over the
-    batches, so even a customer holding a large share of the feed is split.
+    once per distinct column.  Each level combines map-side before its
+    shuffle, so neither a record resent very many times nor a customer with
+    a large share of a batch lands whole on one task.
     """
     flagged = feed.select(
         "batch_id",
@@ -117,8 +116,7 @@ def feed_batch_summary(feed: DataFrame) -> DataFrame:
         (~is_valid()).cast("int").alias("_invalid"),
         is_late().cast("int").alias("_late"),
     )
-    clustered = flagged.repartition("batch_id", "cust_id")
-    per_record = clustered.groupBy("batch_id", "cust_id", "record_id").agg(
+    per_record = flagged.groupBy("batch_id", "cust_id", "record_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max("_invalid").alias("invalid"),
         F.max("_late").alias("late"),
@@ -187,10 +185,10 @@ def late_arrivals(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     customer's later extractions, computed per (customer, hour) with the
     boundaries stitched across hours, so a huge customer is spread out.
     """
-    # Resent copies are equal rows: they neither change the minimum below nor
-    # count as "another record", so they are dropped only from the (few) late
-    # rows at the end instead of shuffling the whole feed by record_id.
-    records = feed.select(
+    # Resent copies are removed first by an aggregation that combines
+    # map-side, so a record resent very many times never sits whole in one
+    # window partition.
+    records = distinct_records(feed).select(
         "record_id",
         "cust_id",
         "batch_id",
@@ -204,18 +202,14 @@ def late_arrivals(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     newer_first = F.coalesce(
         F.col("cust_id").isNotNull() & (F.col("_later_min_load") < F.col("loaded_at")), F.lit(False)
     )
-    return (
-        with_later.where(is_late())
-        .select(
-            "record_id",
-            "cust_id",
-            "batch_id",
-            "extracted_at",
-            "loaded_at",
-            delay_hours.alias("delay_hours"),
-            newer_first.alias("arrived_after_newer"),
-        )
-        .dropDuplicates(["record_id"])
+    return with_later.where(is_late()).select(
+        "record_id",
+        "cust_id",
+        "batch_id",
+        "extracted_at",
+        "loaded_at",
+        delay_hours.alias("delay_hours"),
+        newer_first.alias("arrived_after_newer"),
     )
 
 
@@ -236,16 +230,16 @@ HISTORY_COLUMNS = ["record_id", "cust_id", "valid_from", "valid_to", "is_current
 def snapshot_history_table(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     """The stored form of :func:`snapshot_history`: its columns plus ``loaded_at``,
     which later merges need to order snapshots extracted at the same instant."""
-    valid = feed.where(is_valid()).select("record_id", "cust_id", "extracted_at", "loaded_at")
+    # Resent copies are removed by an aggregation that combines map-side, so
+    # even a record resent very many times never lands whole on one task.
+    valid = distinct_records(feed.where(is_valid())).select("record_id", "cust_id", "extracted_at", "loaded_at")
     return _intervals(valid, chunk_unit)
 
 
 def _intervals(snapshots: DataFrame, chunk_unit: str) -> DataFrame:
-    """Intervals of snapshots; resent copies (equal rows) are dropped on the way."""
+    """Intervals of snapshots, one per record."""
     chunked = snapshots.withColumn("_chunk", time_chunk(F.col("extracted_at"), chunk_unit))
-    linked = next_in_group(
-        chunked, "cust_id", "_chunk", SNAPSHOT_ORDER, "extracted_at", "valid_to", drop_copies_of="record_id"
-    )
+    linked = next_in_group(chunked, "cust_id", "_chunk", SNAPSHOT_ORDER, "extracted_at", "valid_to")
     return linked.select(
         "record_id",
         "cust_id",
