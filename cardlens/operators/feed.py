@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.features import is_valid_sex_token, sex_code
 from cardlens.operators.joins import many_to_one_join
-from cardlens.operators.ordered import min_over_later, next_in_group, time_chunk
+from cardlens.operators.ordered import min_over_later, next_in_group, time_chunk, with_range_chunks
 from cardlens.operators.reports import top_ranked
 from cardlens.schema import ACCOUNT_FIELDS
 
@@ -176,26 +176,29 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["record_id"])
 
 
-def late_arrivals(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def late_arrivals(feed: DataFrame, chunk_unit: str | None = None) -> DataFrame:
     """Records loaded more than a day after extraction, and whether a newer
     snapshot of the same customer had already arrived before them.
 
     "Already arrived" means another record of the customer with a later
     extraction time and an earlier load time: the minimum load time over the
-    customer's later extractions, computed per (customer, hour) with the
-    boundaries stitched across hours, so a huge customer is spread out.
+    customer's later extractions, computed per (customer, chunk) with the
+    boundaries stitched across chunks; chunks are balanced ranges of
+    (customer, extraction time), so a huge customer is spread out.
     """
     # Resent copies are removed first by an aggregation that combines
     # map-side, so a record resent very many times never sits whole in one
     # window partition.
-    records = distinct_records(feed).select(
-        "record_id",
-        "cust_id",
-        "batch_id",
-        "extracted_at",
-        "loaded_at",
-        F.unix_micros("extracted_at").alias("_ext_us"),
-        time_chunk(F.col("extracted_at"), chunk_unit).alias("_chunk"),
+    records = _chunked(
+        distinct_records(feed).select(
+            "record_id",
+            "cust_id",
+            "batch_id",
+            "extracted_at",
+            "loaded_at",
+            F.unix_micros("extracted_at").alias("_ext_us"),
+        ),
+        chunk_unit,
     )
     with_later = min_over_later(records, "cust_id", "_chunk", "_ext_us", "loaded_at", "_later_min_load")
     delay_hours = (F.unix_micros("loaded_at") - F.col("_ext_us")) / F.lit(3_600_000_000.0)
@@ -213,13 +216,14 @@ def late_arrivals(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     )
 
 
-def snapshot_history(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def snapshot_history(feed: DataFrame, chunk_unit: str | None = None) -> DataFrame:
     """Validity intervals of each customer's valid snapshots.
 
     ``valid_from`` is the snapshot's extraction time and ``valid_to`` the next
     snapshot's (null for the current one).  The next snapshot is found per
-    (customer, hour) and stitched across hours, so a customer with a huge
-    history does not land on one task.
+    (customer, chunk) and stitched across chunks; chunks are balanced ranges
+    of (customer, extraction time), so a customer with a huge history does
+    not land on one task.
     """
     return snapshot_history_table(feed, chunk_unit).drop("loaded_at")
 
@@ -227,7 +231,7 @@ def snapshot_history(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
 HISTORY_COLUMNS = ["record_id", "cust_id", "valid_from", "valid_to", "is_current", "loaded_at"]
 
 
-def snapshot_history_table(feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def snapshot_history_table(feed: DataFrame, chunk_unit: str | None = None) -> DataFrame:
     """The stored form of :func:`snapshot_history`: its columns plus ``loaded_at``,
     which later merges need to order snapshots extracted at the same instant."""
     # Resent copies are removed by an aggregation that combines map-side, so
@@ -236,9 +240,20 @@ def snapshot_history_table(feed: DataFrame, chunk_unit: str = "hour") -> DataFra
     return _intervals(valid, chunk_unit)
 
 
-def _intervals(snapshots: DataFrame, chunk_unit: str) -> DataFrame:
+def _chunked(rows: DataFrame, chunk_unit: str | None) -> DataFrame:
+    """Rows with a ``_chunk`` id for the per-customer ordered windows.
+
+    By default balanced range chunks on (cust_id, extracted_at); with a
+    ``chunk_unit`` ('minute', 'hour', 'day'), fixed time buckets instead.
+    """
+    if chunk_unit is None:
+        return with_range_chunks(rows, "cust_id", "extracted_at")
+    return rows.withColumn("_chunk", time_chunk(F.col("extracted_at"), chunk_unit))
+
+
+def _intervals(snapshots: DataFrame, chunk_unit: str | None) -> DataFrame:
     """Intervals of snapshots, one per record."""
-    chunked = snapshots.withColumn("_chunk", time_chunk(F.col("extracted_at"), chunk_unit))
+    chunked = _chunked(snapshots, chunk_unit)
     linked = next_in_group(chunked, "cust_id", "_chunk", SNAPSHOT_ORDER, "extracted_at", "valid_to")
     return linked.select(
         "record_id",
@@ -250,7 +265,7 @@ def _intervals(snapshots: DataFrame, chunk_unit: str) -> DataFrame:
     )
 
 
-def merge_snapshot_history(history: DataFrame, feed: DataFrame, chunk_unit: str = "hour") -> DataFrame:
+def merge_snapshot_history(history: DataFrame, feed: DataFrame, chunk_unit: str | None = None) -> DataFrame:
     """The history table after merging newly arrived feed rows into it.
 
     Only the tail of each affected customer's history is rebuilt: from its

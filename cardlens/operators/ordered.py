@@ -8,8 +8,10 @@ with a second window over one summary row per (key, chunk), whose size is
 bounded by the number of chunks in the time range, not by the data.
 
 Chunks must follow the same order as the rows: every row of an earlier chunk
-sorts before every row of a later one.  A truncation of the leading order
-column (a timestamp) satisfies that.
+sorts before every row of a later one, and rows that tie on the leading order
+column share a chunk.  Range partitions on (key, leading column) satisfy that
+and stay balanced whatever the skew (:func:`with_range_chunks`); a truncation
+of the leading timestamp does too (:func:`time_chunk`).
 """
 
 from __future__ import annotations
@@ -27,6 +29,19 @@ def time_chunk(ts: Column, unit: str = "hour") -> Column:
     return micros - F.pmod(micros, F.lit(width))
 
 
+def with_range_chunks(df: DataFrame, key: str, ts: str, out: str = "_chunk", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: a balanced chunk id that follows the (key, ``ts``) order.
+
+    The rows are range-partitioned on (key, ``ts`` in microseconds); the range
+    partition becomes the chunk.  Range bounds come from a sample, so chunks
+    hold about equal numbers of rows however the rows crowd on one key or
+    one hour, and rows with equal (key, ``ts``) always share a chunk.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.withColumn("_ts_us", F.unix_micros(F.col(ts)))
+    return ordered.repartitionByRange(n, key, "_ts_us").withColumn(out, F.spark_partition_id()).drop("_ts_us")
+
+
 def next_in_group(
     df: DataFrame,
     key: str,
@@ -67,14 +82,17 @@ def min_over_later(
     """Add ``out`` = min of ``value`` over rows of the same ``key`` with a strictly
     larger ``order_micros`` (a long); null when there is none.
     """
+    # Descending order with a frame that grows from the start: Spark keeps a
+    # running minimum, one step per row.  (A frame shrinking towards
+    # "unbounded following" would be recomputed for every row.)
     within = (
         Window.partitionBy(key, chunk)
-        .orderBy(F.col(order_micros))
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(F.col(order_micros).desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     rows = df.withColumn("_later_here", F.min(value).over(within))
     per_chunk = df.groupBy(key, chunk).agg(F.min(value).alias("_chunk_min"))
-    later_chunks = Window.partitionBy(key).orderBy(chunk).rowsBetween(1, Window.unboundedFollowing)
+    later_chunks = Window.partitionBy(key).orderBy(F.col(chunk).desc()).rowsBetween(Window.unboundedPreceding, -1)
     stitched = per_chunk.select(key, chunk, F.min("_chunk_min").over(later_chunks).alias("_later_chunks"))
     return (
         rows.join(stitched, [key, chunk], "left")

@@ -47,6 +47,7 @@ def test_current_accounts_match_window_version(spark):
 
 def test_snapshot_history_chunking_matches_plain_window(spark):
     feed = spark.createDataFrame(feed_rows(), ACCOUNT_FEED_SCHEMA)
+    ranged = snapshot_history(feed)
     hourly = snapshot_history(feed, chunk_unit="hour")
     by_minute = snapshot_history(feed, chunk_unit="minute")
     valid = feed.where(F.col("sex").isin("M", "F", "1", "2") & F.col("defaulted").isNotNull()).dropDuplicates(["record_id"])
@@ -55,6 +56,7 @@ def test_snapshot_history_chunking_matches_plain_window(spark):
         "record_id", "cust_id", F.col("extracted_at").alias("valid_from"), F.lead("extracted_at").over(w).alias("valid_to")
     ).withColumn("is_current", F.col("valid_to").isNull())
     want = sorted(plain.collect())
+    assert sorted(ranged.collect()) == want
     assert sorted(hourly.collect()) == want
     assert sorted(by_minute.collect()) == want
 
@@ -62,6 +64,8 @@ def test_snapshot_history_chunking_matches_plain_window(spark):
 def test_late_arrivals_match_pairwise_check(spark):
     feed = spark.createDataFrame(feed_rows(), ACCOUNT_FEED_SCHEMA)
     got = {r.record_id: r.arrived_after_newer for r in late_arrivals(feed).collect()}
+    by_hour = {r.record_id: r.arrived_after_newer for r in late_arrivals(feed, chunk_unit="hour").collect()}
+    assert got == by_hour
     recs = {r.record_id: r for r in feed.dropDuplicates(["record_id"]).collect()}
     want = {}
     for r in recs.values():
