@@ -77,6 +77,22 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return by_document.select("doc_id", "text_key", F.size("covered").alias("n_removed"), ranges.alias("ranges"))
 
 
+def shortened(docs: DataFrame) -> DataFrame:
+    """``row`` (all columns of ``docs``), its ``new_text``, ``n_lines`` and ``n_removed``."""
+    found = repeated_ranges(docs.select("doc_id", "text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", text_key().alias("text_key"))
+    stays = F.filter(
+        F.split("text", NEWLINE),
+        lambda line, i: ~F.exists("ranges", lambda r: (r["first"] <= i) & (i <= r["last"])),
+    )
+    return rows.join(found, ["doc_id", "text_key"], "left").select(
+        "row",
+        F.when(F.col("ranges").isNull(), F.col("text")).otherwise(F.array_join(stays, NEWLINE)).alias("new_text"),
+        F.coalesce(F.size(F.split("text", NEWLINE)), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+    )
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` without the repeated passages, ``n_lines`` before and ``n_removed`` (long).
 
@@ -85,19 +101,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     null and have no lines.  Rows with equal id and text count as one document
     and are treated alike; rows without an id are neither compared nor changed.
     """
-    found = repeated_ranges(docs.select("doc_id", "text")).withColumnRenamed("doc_id", "found_id")
-    rows = docs.select("doc_id", "text", text_key().alias("own_key"))
-    joined = rows.join(found, (F.col("doc_id") == F.col("found_id")) & (F.col("own_key") == F.col("text_key")), "left")
-    stays = F.filter(
-        F.split("text", NEWLINE),
-        lambda line, i: ~F.exists("ranges", lambda r: (r["first"] <= i) & (i <= r["last"])),
-    )
-    return joined.select(
-        "doc_id",
-        F.when(F.col("ranges").isNull(), F.col("text")).otherwise(F.array_join(stays, NEWLINE)).alias("text"),
-        F.coalesce(F.size(F.split("text", NEWLINE)), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
-    )
+    return shortened(docs).select("row.doc_id", F.col("new_text").alias("text"), "n_lines", "n_removed")
+
+
+def keep_new_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns and shortened texts, without the rows of which nothing filled is left."""
+    left = shortened(docs).where((F.col("n_removed") == 0) | (F.trim(F.translate("new_text", NEWLINE, " ")) != ""))
+    return left.select(*[F.col("new_text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -215,6 +215,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def keep_one_each(docs: DataFrame) -> DataFrame:
+    """``docs`` without the near copies of a document with a smaller id.  Rows without an id stay."""
+    copies = near_duplicates(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates(documents(spark, tables_dir))

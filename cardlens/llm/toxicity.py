@@ -11,18 +11,17 @@ sentences.  Training therefore labels, in each toxic document, the sentence
 that looks worst so far, fits the machine, and chooses anew.
 """
 
-from __future__ import annotations
-
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm.batches import Memo, documents, map_slices, texts_of
+from cardlens.llm.batches import Memo, documents, texts_of
 from cardlens.sources.tables import read_table
 
 #: A triple's letters lie within this many characters; each skipped one costs this factor.
@@ -238,25 +237,28 @@ def training_texts(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
     return [(r["text"], r["toxic"]) for r in rows]
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for each whole text.
+def scorer(spark: SparkSession, model: ToxicityModel | None) -> Callable[[Column], Column]:
+    """Makes a score column from a text column.  Null texts score as empty ones, and all texts 0 without a model."""
+    shared = spark.sparkContext.broadcast(model and model.parts)
 
-    A text scores as its worst sentence; null and empty texts as a sentence
-    without words.  Without a model every score is 0.  Every input row gives
-    one output row; a row without an id counts as not held out.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model and model.parts)
-
-    def start():
+    @F.pandas_udf("double")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         probability = ToxicityModel(*shared.value).probability if shared.value else lambda text: 0.0
+        for batch in texts:
+            yield pd.Series([probability(text or "") for text in batch], dtype="float64")
 
-        def work(rows):
-            scores = [probability(text) for text in rows.column("text").to_pylist()]
-            return {"doc_id": rows.column("doc_id"), "score": scores}
+    return score
 
-        return work
 
-    return map_slices(texts_of(docs), start, "doc_id long, score double").select(
+def toxicity_scores(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` for each whole text.
+
+    A text scores as its worst sentence; null and empty texts as a sentence
+    without words.  Every input row gives one output row; a row without an id
+    counts as not held out.
+    """
+    scored = texts_of(docs).withColumn("score", scorer(docs.sparkSession, model)(F.col("text")))
+    return scored.select(
         "doc_id",
         F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
         "score",
@@ -264,6 +266,12 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     )
 
 
+def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the texts that a model learned from ``labels`` predicts to be toxic."""
+    model = train(training_texts(docs, labels))
+    return docs.where(scorer(docs.sparkSession, model)(F.col("text")) < 0.5)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from the labelled ones."""
     docs = documents(spark, tables_dir)
