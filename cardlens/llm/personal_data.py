@@ -190,14 +190,14 @@ def overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def personal_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with two array columns of spans: ``strict``, and ``added`` by the trees.
+def personal_spans(docs: DataFrame, examples: DataFrame) -> DataFrame:
+    """``docs`` with a ``text`` column and two more, arrays of spans: ``strict``, and ``added`` by the trees.
 
-    Added spans overlap neither strict ones nor each other.  A null text has no
+    The trees learn from ``examples`` (``doc_id``, ``text``).  Added spans overlap neither strict ones nor each other.  A null text has no
     spans.  Without strict finds to learn from, nothing is added.  Other
     columns and repeated rows stay as they are.
     """
-    scorer = fit_scorer(docs)
+    scorer = fit_scorer(examples)
     text = F.coalesce(F.col("text"), F.lit(""))
     out = docs.withColumn("strict", strict_spans(text))
     if scorer is None:
@@ -231,7 +231,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``base_sha256`` is the digest of the strict spans' list; ``spans`` lists
     all of them, by kind (e-mail, IP, card, phone) and start.
     """
-    spans = personal_spans(docs.select("doc_id", "text"))
+    spans = personal_spans(docs.select("doc_id", "text"), docs)
 
     def of(kind: str, column: str) -> Column:
         return F.filter(column, lambda s: s["kind"] == kind)
@@ -250,7 +250,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Where strict spans of two kinds overlap, their union is replaced once, by the first one's kind.
     """
-    spans = personal_spans(docs.select(F.struct(*docs.columns).alias("row"), "text"))
+    spans = personal_spans(docs.select(F.struct(*docs.columns).alias("row"), "text"), docs)
     places = F.array_sort(
         F.transform(F.concat("strict", "added"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     )
