@@ -8,7 +8,8 @@
    member, and only groups within the bound are opened and compared in full.
 
 Every link that is reported was verified on whole shingle sets.  A pair at the
-limit of similarity misses all keys with a probability of 3e-10.
+limit of similarity shares 17 of 40 keys on average, and fewer than the three
+asked for with a probability of 3e-7; closer pairs practically never.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SIMILAR_PERCENT = 75
 #: Keys per document, and min-hashes in each: 0.75 ** 3 is the chance to share one.
 KEYS = 40
 HASHES_PER_KEY = 3
+LEAST_SHARED_KEYS = 3
 
 MIX = np.random.default_rng(5).integers(1, 2**63, SHINGLE_WORDS + HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 PERMUTATIONS = np.random.default_rng(6).integers(1, 2**63, KEYS * HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -148,7 +150,7 @@ def opened_pairs(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
     # The smaller entry asks; each pair needs to qualify from one side only.
     across = materialize(
         rows.join(others, "key").where((F.col("group") != F.col("other_group")) & (F.col("entry") < F.col("other")))
-        .select("entry", "other", "other_group").distinct()
+        .groupBy("entry", "other", "other_group").count().where(F.col("count") >= LEAST_SHARED_KEYS).drop("count")
     )
     asked = across.select("entry", "other_group").distinct()
     tokens = token_rows(sets)
@@ -197,7 +199,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.col("text")).join(materialize(one_each), "doc_id")
     sets = materialize(token_sets(texts).dropDuplicates(["entry"]))
 
-    stars = shared.where("entry != first").select(F.col("first").alias("a"), F.col("entry").alias("b")).distinct()
+    stars = (
+        shared.where("entry != first")
+        .groupBy(F.col("first").alias("a"), F.col("entry").alias("b"))
+        .count()
+        .where(F.col("count") >= LEAST_SHARED_KEYS)
+        .select("a", "b")
+    )
     links = materialize(verified(stars, sets))
     groups = connected_components(links)
     more = materialize(verified(opened_pairs(shared.select("key", "entry"), groups, sets), sets))
