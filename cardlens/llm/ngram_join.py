@@ -19,7 +19,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm.batches import Memo, documents, map_slices, texts_of
@@ -33,6 +33,8 @@ SIMILAR_PERCENT = 75
 KEYS = 40
 HASHES_PER_KEY = 3
 LEAST_SHARED_KEYS = 3
+#: Columns of the token matrix; tokens share them by their hash.
+MATRIX_BITS = 4096
 
 MIX = np.random.default_rng(5).integers(1, 2**63, SHINGLE_WORDS + HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 PERMUTATIONS = np.random.default_rng(6).integers(1, 2**63, KEYS * HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,15 +94,26 @@ def described(docs: DataFrame) -> DataFrame:
 
 
 def token_sets(docs: DataFrame) -> DataFrame:
-    """``entry`` and its ``tokens`` (sorted 64-bit hashes, packed) for documents with an ``entry`` column."""
+    """For documents with an ``entry`` column: their ``tokens`` (sorted 64-bit hashes, packed), ``size`` and ``bits``.
+
+    ``bits`` is the set as a row of the token matrix: 64 words in which each token sets the bit it hashes to.
+    """
 
     def start():
-        return lambda rows: {
-            "entry": rows.column("entry"),
-            "tokens": [shingles(text).tobytes() for text in rows.column("text").to_pylist()],
-        }
+        def work(rows):
+            out = {"entry": rows.column("entry"), "tokens": [], "size": [], "bits": []}
+            for text in rows.column("text").to_pylist():
+                tokens = shingles(text)
+                marked = np.zeros(MATRIX_BITS, dtype=np.uint8)
+                marked[tokens % np.uint64(MATRIX_BITS)] = 1
+                out["tokens"].append(tokens.tobytes())
+                out["size"].append(len(tokens))
+                out["bits"].append(np.packbits(marked).view(np.int64))
+            return out
 
-    return map_slices(docs.select("entry", "text"), start, "entry long, tokens binary")
+        return work
+
+    return map_slices(docs.select("entry", "text"), start, "entry long, tokens binary, size int, bits array<long>")
 
 
 def similar(overlap: int, union: int) -> bool:
@@ -132,51 +145,66 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def opened_pairs(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of entries that share a key across groups, where the token matrix lets them be similar.
-
-    An entry of n tokens is similar to a member of a group only if at least
-    75 % of the n tokens occur in that group's token union.
-    """
-    rows = materialize(
-        shared.join(groups, F.col("entry") == F.col("node"), "left").select(
-            "key", "entry", F.coalesce("component", "entry").alias("group")
-        )
+    """Pairs of entries that share keys across groups, where the token matrix lets them be similar."""
+    rows = shared.join(groups, F.col("entry") == F.col("node"), "left").select(
+        "key", "entry", F.coalesce("component", "entry").alias("group")
     )
-    mixed_keys = materialize(
+    rows = materialize(rows)
+    several = materialize(
         rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     )
-    rows = materialize(rows.join(mixed_keys, "key"))
+    rows = materialize(rows.join(several, "key"))
     others = rows.select("key", F.col("entry").alias("other"), F.col("group").alias("other_group"))
     # The smaller entry asks; each pair needs to qualify from one side only.
     across = materialize(
-        rows.join(others, "key").where((F.col("group") != F.col("other_group")) & (F.col("entry") < F.col("other")))
-        .groupBy("entry", "other", "other_group").count().where(F.col("count") >= LEAST_SHARED_KEYS).drop("count")
-    )
-    asked = across.select("entry", "other_group").distinct()
-    tokens = token_rows(sets)
-    members = rows.select("entry", "group").distinct().join(across.select(F.col("other_group").alias("group")).distinct(), "group")
-    matrix = members.join(tokens, "entry").select("group", "token").distinct()
-    sizes = sets.select("entry", (F.octet_length("tokens") / 8).alias("n"))
-    overlap = (
-        asked.join(tokens, "entry")
-        .join(matrix.withColumnRenamed("group", "other_group"), ["token", "other_group"])
-        .groupBy("entry", "other_group")
+        rows.join(others, "key")
+        .where((F.col("group") != F.col("other_group")) & (F.col("entry") < F.col("other")))
+        .groupBy("entry", "other", "other_group")
         .count()
+        .where(F.col("count") >= LEAST_SHARED_KEYS)
+        .drop("count")
+    )
+    members = across.select(F.col("other_group").alias("group"), F.col("other").alias("entry")).distinct()
+    matrix = token_matrix(members.join(sets.select("entry", "size", "bits"), "entry"))
+    qualified = (
+        across.select("entry", "other_group").distinct()
+        .join(sets.select("entry", "size", "bits"), "entry")
+        .join(matrix, F.col("other_group") == F.col("group"))
+        .where(most_common_tokens() * (100 + SIMILAR_PERCENT) >= least_sizes() * SIMILAR_PERCENT)
+        .select("entry", "other_group")
+    )
+    return across.join(materialize(qualified), ["entry", "other_group"]).select(
+        F.col("entry").alias("a"), F.col("other").alias("b")
     )
-    qualified = overlap.join(sizes, "entry").where(F.col("count") * 100 >= F.col("n") * SIMILAR_PERCENT)
-    return across.join(qualified, ["entry", "other_group"]).select(F.col("entry").alias("a"), F.col("other").alias("b"))
 
 
-def token_rows(sets: DataFrame) -> DataFrame:
-    """One row per entry and token."""
+def token_matrix(members: DataFrame) -> DataFrame:
+    """Per ``group``: the union of its members' bits, and the size of its smallest member."""
+    words = members.select("group", "size", F.posexplode("bits").alias("place", "word"))
+    united = words.groupBy("group", "place").agg(F.bit_or("word").alias("word"), F.min("size").alias("smallest"))
+    ordered = F.array_sort(F.collect_list(F.struct("place", "word")))
+    return united.groupBy("group").agg(
+        F.min("smallest").alias("smallest"), F.transform(ordered, lambda x: x["word"]).alias("group_bits")
+    )
+
+
+def most_common_tokens() -> Column:
+    """The most tokens that an entry can share with a member of a group.
+
+    Each shared token has its bit in both rows.  Tokens of the entry that fall
+    on one bit may all be shared, so those beyond the first count in full.
+    """
+
+    def count(words: Column) -> Column:
+        return F.aggregate(words, F.lit(0), lambda total, word: total + F.bit_count(word))
+
+    both = F.zip_with("bits", "group_bits", lambda a, b: a.bitwiseAND(b))
+    return count(both) + F.col("size") - count(F.col("bits"))
 
-    def unpack(batches):
-        for batch in batches:
-            for entry, tokens in zip(batch.column("entry").to_pylist(), batch.column("tokens")):
-                values = np.frombuffer(tokens.as_buffer(), dtype=np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), entry)), pa.array(values)], names=["entry", "token"])
 
-    return sets.mapInArrow(unpack, "entry long, token long")
+def least_sizes() -> Column:
+    """Tokens of the entry and of the smallest member that may be similar to it, together."""
+    return F.col("size") + F.greatest(F.col("smallest"), F.col("size") * SIMILAR_PERCENT / 100)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
