@@ -2,14 +2,13 @@
 
 1. Documents with equal shingle sets become one entry.
 2. Min-hash keys bring similar entries together.  Each is compared with the
-   first entry of its keys, which joins most copies of a text into groups.
-3. What remains are entries that share a key with another group.  A matrix of
-   tokens and groups bounds how much an entry can have in common with any
-   member, and only groups within the bound are opened and compared in full.
+   most central entry of its keys, which joins most copies of a text into groups.
+3. What remains are entries that share a rare token with another group.  A
+   matrix of tokens and groups bounds how much an entry can have in common with
+   any member, and only groups within the bound are opened and compared in full.
 
 Every link that is reported was verified on whole shingle sets.  A pair at the
-limit of similarity shares 17 of 40 keys on average, and fewer than the three
-asked for with a probability of 3e-7; closer pairs practically never.
+limit of similarity misses all keys with a probability of 3e-10.
 """
 
 from __future__ import annotations
@@ -35,6 +34,7 @@ HASHES_PER_KEY = 3
 LEAST_SHARED_KEYS = 3
 #: Columns of the token matrix; tokens share them by their hash.
 MATRIX_BITS = 4096
+FREQUENT_TOKENS = 1 << 17
 
 MIX = np.random.default_rng(5).integers(1, 2**63, SHINGLE_WORDS + HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 PERMUTATIONS = np.random.default_rng(6).integers(1, 2**63, KEYS * HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -144,25 +144,62 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "tokens_a", "tokens_b").mapInArrow(compare, "a long, b long")
 
 
-def opened_pairs(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of entries that share keys across groups, where the token matrix lets them be similar."""
-    rows = shared.join(groups, F.col("entry") == F.col("node"), "left").select(
-        "key", "entry", F.coalesce("component", "entry").alias("group")
-    )
-    rows = materialize(rows)
-    several = materialize(
-        rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    )
-    rows = materialize(rows.join(several, "key"))
-    others = rows.select("key", F.col("entry").alias("other"), F.col("group").alias("other_group"))
+def frequent_tokens(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that most sets have (at most :data:`FREQUENT_TOKENS`, sorted) and about how many do.
+
+    They only decide the order in which tokens are looked at, not the result.
+    """
+
+    def count(batches):
+        for batch in batches:
+            found = [np.frombuffer(x.as_buffer(), dtype=np.int64) for x in batch.column("tokens")]
+            tokens, times = np.unique(np.concatenate(found or [np.empty(0, dtype=np.int64)]), return_counts=True)
+            often = times > 1
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(times[often])], names=["token", "n"])
+
+    counts = sets.select("tokens").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    rows = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).collect()
+    tokens, times = (np.array([r[c] for r in rows], dtype=np.int64) for c in ("token", "n"))
+    order = np.argsort(tokens)
+    return tokens[order], times[order]
+
+
+def rare_tokens(sets: DataFrame) -> DataFrame:
+    """``entry`` and ``token`` for the rarest quarter of each set, of which similar sets share one at least.
+
+    A similar set lacks at most a quarter of the tokens.  So text that many
+    documents quote brings none of them together unless it is most of them.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(frequent_tokens(sets))
+
+    def choose(batches):
+        known, times = shared.value
+        for batch in batches:
+            for entry, packed in zip(batch.column("entry").to_pylist(), batch.column("tokens")):
+                tokens = np.frombuffer(packed.as_buffer(), dtype=np.int64)
+                place = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
+                often = np.where(known[place] == tokens, times[place], 0) if len(known) else np.zeros(len(tokens))
+                size = len(tokens) - -(-len(tokens) * SIMILAR_PERCENT // 100) + 1
+                rarest = tokens[np.lexsort((tokens, often))[:size]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, entry)), pa.array(rarest)], names=["entry", "token"])
+
+    return sets.select("entry", "tokens").mapInArrow(choose, "entry long, token long")
+
+
+def opened_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of entries in different groups that share a rare token, where the token matrix lets them be similar."""
+    in_group = sets.select("entry").join(groups, F.col("entry") == F.col("node"), "left")
+    in_group = materialize(in_group.select("entry", F.coalesce("component", "entry").alias("group")))
+    rows = materialize(rare_tokens(sets).join(in_group, "entry"))
+    several = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    rows = materialize(rows.join(materialize(several.select("token")), "token"))
+    others = rows.select("token", F.col("entry").alias("other"), F.col("group").alias("other_group"))
     # The smaller entry asks; each pair needs to qualify from one side only.
     across = materialize(
-        rows.join(others, "key")
+        rows.join(others, "token")
         .where((F.col("group") != F.col("other_group")) & (F.col("entry") < F.col("other")))
-        .groupBy("entry", "other", "other_group")
-        .count()
-        .where(F.col("count") >= LEAST_SHARED_KEYS)
-        .drop("count")
+        .select("entry", "other", "other_group")
+        .distinct()
     )
     members = across.select(F.col("other_group").alias("group"), F.col("other").alias("entry")).distinct()
     matrix = token_matrix(members.join(sets.select("entry", "size", "bits"), "entry"))
@@ -178,6 +215,21 @@ def opened_pairs(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
     )
 
 
+def central_entries(shared: DataFrame) -> DataFrame:
+    """Per ``key`` the entry with most company over all of its keys.
+
+    Copies with different edits may resemble their original more than each
+    other.  The original keeps the keys that most of them have in common.
+    """
+    company = materialize(shared.groupBy("entry").agg(F.sum("n").alias("company")))
+    return (
+        shared.join(company, "entry")
+        .groupBy("key")
+        .agg(F.max(F.struct("company", "entry")).alias("most"))
+        .select("key", F.col("most.entry").alias("centre"))
+    )
+
+
 def token_matrix(members: DataFrame) -> DataFrame:
     """Per ``group``: the union of its members' bits, and the size of its smallest member."""
     words = members.select("group", "size", F.posexplode("bits").alias("place", "word"))
@@ -218,25 +270,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     everything = materialize(described(docs))
     members = everything.where(F.col("entry").isNotNull() & F.col("doc_id").isNotNull())
     keyed = members.select(F.explode("keys").alias("key"), "entry")
-    first = materialize(
-        keyed.groupBy("key").agg(F.min("entry").alias("first"), F.max("entry").alias("last")).where("first < last").select("key", "first")
+    several = materialize(
+        keyed.groupBy("key").agg(F.min("entry").alias("low"), F.max("entry").alias("high"), F.count("*").alias("n")).where("low < high")
     )
-    shared = materialize(keyed.join(first, "key").distinct())
+    shared = materialize(keyed.join(several.select("key", "n"), "key").distinct())
+    centres = materialize(central_entries(shared))
     candidates = shared.select("entry").distinct()
     one_each = members.groupBy("entry").agg(F.min("doc_id").alias("doc_id")).join(candidates, "entry")
     texts = docs.select("doc_id", F.col("text")).join(materialize(one_each), "doc_id")
     sets = materialize(token_sets(texts).dropDuplicates(["entry"]))
 
     stars = (
-        shared.where("entry != first")
-        .groupBy(F.col("first").alias("a"), F.col("entry").alias("b"))
+        shared.join(centres, "key")
+        .where("entry != centre")
+        .groupBy(F.col("centre").alias("a"), F.col("entry").alias("b"))
         .count()
         .where(F.col("count") >= LEAST_SHARED_KEYS)
         .select("a", "b")
     )
     links = materialize(verified(stars, sets))
     groups = connected_components(links)
-    more = materialize(verified(opened_pairs(shared.select("key", "entry"), groups, sets), sets))
+    more = materialize(verified(opened_pairs(groups, sets), sets))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
