@@ -152,16 +152,16 @@ def feed_batch_summary(feed: DataFrame) -> DataFrame:
 def resent_records(feed: DataFrame) -> DataFrame:
     """Record ids on more than one row, and whether all their copies are identical.
 
-    Rows are first grouped by every column (grouping treats nulls as equal),
-    then per record the number of distinct variants tells whether the copies
-    agree.
+    Copies are compared by two independent 64-bit hashes of all columns and of
+    which of them are null, so only the id and the hashes are shuffled.
     """
-    variants = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    content = [F.col(c) for c in feed.columns] + [F.col(c).isNull() for c in feed.columns]
+    hashes = feed.select("record_id", F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *reversed(content)).alias("b"))
     return (
-        variants.groupBy("record_id")
-        .agg(F.sum("_n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("_variants"))
+        hashes.groupBy("record_id")
+        .agg(F.count(F.lit(1)).alias("copies"), *[f(c).alias(f"{n}_{c}") for n, f in (("min", F.min), ("max", F.max)) for c in "ab"])
         .where(F.col("copies") > 1)
-        .select("record_id", "copies", (F.col("_variants") == 1).alias("identical"))
+        .select("record_id", "copies", ((F.col("min_a") == F.col("max_a")) & (F.col("min_b") == F.col("max_b"))).alias("identical"))
     )
 
 

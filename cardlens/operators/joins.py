@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,19 +33,18 @@ def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return small if local is None else F.broadcast(local)
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01, min_rows: int = 10_000) -> DataFrame:
-    """Keys holding at least ``hot_share`` of the rows (and at least ``min_rows``).
+def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``hot_share`` of the rows.
 
     At most ``1 / hot_share`` keys can qualify, which bounds the result for a
-    broadcast.  Counting is a map-side-combined hash aggregation.
+    broadcast.  Counting is a map-side-combined hash aggregation, and the total
+    is the sum of its counts.
     """
-    total = df.count()
-    threshold = max(min_rows, math.ceil(total * hot_share))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
     return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= threshold)
+        counts.where(F.col(key).isNotNull())
+        .join(F.broadcast(total), F.col("_rows") >= F.col("_total") * hot_share)
         .select(key)
     )
 
@@ -57,7 +54,6 @@ def many_to_one_join(
     one: DataFrame,
     key: str,
     hot_share: float = 0.01,
-    min_rows: int = 10_000,
     how: str = "inner",
 ) -> DataFrame:
     """Join a table with skewed keys to a table unique on ``key``.
@@ -70,7 +66,7 @@ def many_to_one_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(many, key, hot_share, min_rows))
+    hot = F.broadcast(hot_keys(many, key, hot_share))
     hot_many = many.join(hot, key, "left_semi")
     cold_many = many.join(hot, key, "left_anti")
     hot_one = F.broadcast(one.join(hot, key, "left_semi"))

@@ -9,8 +9,8 @@ bounded by the number of chunks in the time range, not by the data.
 
 Chunks must follow the same order as the rows: every row of an earlier chunk
 sorts before every row of a later one, and rows that tie on the leading order
-column share a chunk.  Range partitions on (key, leading column) satisfy that
-and stay balanced whatever the skew (:func:`with_range_chunks`); a truncation
+column share a chunk.  Fixed borders between ranges of (key, leading column)
+satisfy that and stay balanced whatever the skew (:func:`with_range_chunks`); a truncation
 of the leading timestamp does too (:func:`time_chunk`).
 """
 
@@ -30,16 +30,35 @@ def time_chunk(ts: Column, unit: str = "hour") -> Column:
 
 
 def with_range_chunks(df: DataFrame, key: str, ts: str, out: str = "_chunk", partitions: int | None = None) -> DataFrame:
-    """Add ``out``: a balanced chunk id that follows the (key, ``ts``) order.
+    """Add ``out``: a balanced chunk id that follows the order of ``ts`` within each ``key``.
 
-    The rows are range-partitioned on (key, ``ts`` in microseconds); the range
-    partition becomes the chunk.  Range bounds come from a sample, so chunks
-    hold about equal numbers of rows however the rows crowd on one key or
-    one hour, and rows with equal (key, ``ts``) always share a chunk.
+    The borders are computed once, from a range partitioning of the two columns,
+    and enter the plan as a small table (at most one row per partition).  So a
+    row's chunk depends on its own values only, however often and in whatever
+    branch Spark computes it, and rows with equal (key, ``ts``) share a chunk.
+    A key that fills less than a partition is one chunk.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.withColumn("_ts_us", F.unix_micros(F.col(ts)))
-    return ordered.repartitionByRange(n, key, "_ts_us").withColumn(out, F.spark_partition_id()).drop("_ts_us")
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.unix_micros(F.col(ts)).alias("_us"))
+    firsts = (
+        order.repartitionByRange(n, "_key", "_us")
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(F.struct("_key", "_us")).alias("first"))
+        .select("first.*")
+        .where(F.col("_us").isNotNull())
+    )
+    borders: dict = {}
+    for row in firsts.collect():
+        borders.setdefault(row["_key"], []).append(row["_us"])
+    schema = f"_key {df.schema[key].dataType.simpleString()}, _borders array<bigint>"
+    table = spark.createDataFrame(list(borders.items()), schema)
+    passed = F.size(F.filter("_borders", lambda border: border <= F.unix_micros(F.col(ts))))
+    return (
+        df.join(F.broadcast(table), F.col(key) == F.col("_key"), "left")
+        .withColumn(out, F.when(F.col("_borders").isNull(), 0).otherwise(passed))
+        .drop("_key", "_borders")
+    )
 
 
 def next_in_group(

@@ -39,7 +39,7 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     return agg.select(
         "cust_id",
         F.pmod(F.col("_latest"), F.lit(2)).cast("int").alias("defaulted"),
-        F.timestamp_micros(F.floor(F.col("_latest") / F.lit(2))).alias("recorded_at"),
+        F.timestamp_micros(F.shiftright("_latest", 1)).alias("recorded_at"),
         "records",
     )
 

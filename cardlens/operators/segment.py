@@ -10,7 +10,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.classify import training_layout
 from cardlens.schema import DEMOGRAPHIC_COLUMNS
 
 Z_COLUMNS = [f"z_{c}" for c in DEMOGRAPHIC_COLUMNS]
@@ -52,9 +51,19 @@ def kmeans_estimator(k: int = 4, seed: int = 1, max_iter: int = 20, tol: float =
         distanceMeasure="euclidean",
         featuresCol="features",
         predictionCol="cluster",
+        weightCol="weight",
     )
 
 
+def weighted_vectors(standardized: DataFrame, inputs: Sequence[str] = Z_COLUMNS) -> DataFrame:
+    """The distinct input vectors in a fixed order, each with its number of rows as ``weight``.
+
+    Demographics are coded, so there are few of them however many rows there are.
+    """
+    counted = standardized.groupBy(*inputs).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return assemble(counted.orderBy(*inputs), inputs)
+
+
 def assemble(df: DataFrame, inputs: Sequence[str] = Z_COLUMNS) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(df)
 
@@ -63,11 +72,10 @@ def fit_segments(
     standardized: DataFrame,
     k: int = 4,
     seed: int = 1,
-    partitions: int | None = None,
     inputs: Sequence[str] = Z_COLUMNS,
 ) -> KMeansModel:
-    """Fit k-means on the z-scores, on a deterministic and persisted layout."""
-    laid_out = assemble(training_layout(standardized, partitions), inputs).persist()
+    """Fit k-means on the distinct z-score vectors, weighted by their rows."""
+    laid_out = weighted_vectors(standardized, inputs).persist()
     try:
         return kmeans_estimator(k, seed).fit(laid_out)
     finally:
@@ -78,7 +86,6 @@ def fit_costs(
     standardized: DataFrame,
     ks: Sequence[int] = range(2, 9),
     seed: int = 1,
-    partitions: int | None = None,
     inputs: Sequence[str] = Z_COLUMNS,
     parallelism: int = 4,
 ) -> list[tuple[int, float]]:
@@ -87,7 +94,7 @@ def fit_costs(
     All fits read one persisted input; up to ``parallelism`` of them run as
     concurrent Spark jobs, each seeded, so the costs do not depend on it.
     """
-    laid_out = assemble(training_layout(standardized, partitions), inputs).persist()
+    laid_out = weighted_vectors(standardized, inputs).persist()
 
     def cost(k: int) -> tuple[int, float]:
         return int(k), float(kmeans_estimator(k, seed).fit(laid_out).summary.trainingCost)

@@ -51,11 +51,13 @@ def write_current_accounts(
     current_path: str,
     quarantine_path: str,
     current_in: str | None = None,
+    quarantine_in: str | None = None,
 ) -> None:
     """Write the current accounts table and the feed quarantine.
 
     With ``current_in`` (the previous version, a different path) the feed
     rows are upserted into it instead of rebuilding from the whole feed.  The
+    rows of ``quarantine_in`` stay too, unless the feed has their record again.  The
     table is hash-partitioned on cust_id and sorted within files at write
     time, so later joins and lookups on the key read clustered files.
     """
@@ -65,7 +67,12 @@ def write_current_accounts(
     else:
         current = fd.merge_current_accounts(spark.read.parquet(current_in), feed)
     current.repartition("cust_id").sortWithinPartitions("cust_id").write.mode("overwrite").parquet(current_path)
-    feed_quarantine(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
+    quarantine = feed_quarantine(spark, tables_dir)
+    if quarantine_in is not None:
+        earlier = spark.read.parquet(quarantine_in)
+        seen = feed.select("record_id").distinct()
+        quarantine = earlier.join(seen, "record_id", "left_anti").unionByName(quarantine)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
 
 
 def write_snapshot_history(

@@ -20,8 +20,8 @@ def _standardized_with_context(spark: SparkSession, tables_dir: str) -> DataFram
     # Carry the raw demographics, limit and label next to the z-scores so that
     # profiles and rates need no join back to the enriched rows.
     keep = ("line_id", "cust_id", *DEMOGRAPHIC_COLUMNS, "limit_bal", "defaulted")
-    enriched = enriched_accounts(spark, tables_dir)
-    return materialize(seg.standardize(enriched, keep=keep))
+    enriched = materialize(enriched_accounts(spark, tables_dir).select(*keep))  # parsed once
+    return seg.standardize(enriched, keep=keep)
 
 
 def _fitted(spark: SparkSession, tables_dir: str, k: int = 4):

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardlens.operators.feed import current_accounts, late_arrivals, snapshot_history
+from cardlens.operators.feed import current_accounts, late_arrivals, resent_records, snapshot_history
 from cardlens.operators.joins import many_to_one_join
+from cardlens.operators.outcomes import latest_outcomes
 from cardlens.schema import ACCOUNT_FEED_SCHEMA
 
 BASE = dt.datetime(2026, 3, 1)
@@ -82,7 +84,7 @@ def test_hot_key_join_equals_plain_join(spark):
         [(i, 0 if i % 3 else i % 50) for i in range(3000)], "outcome_id long, cust_id long"
     )
     one = spark.createDataFrame([(c, f"name{c}") for c in range(40)], "cust_id long, name string")
-    split = many_to_one_join(many, one, "cust_id", hot_share=0.1, min_rows=10)
+    split = many_to_one_join(many, one, "cust_id", hot_share=0.1)
     plain = many.join(one, "cust_id")
     assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
 
@@ -105,7 +107,7 @@ def test_many_to_one_left_and_anti_joins(spark):
     many = spark.createDataFrame([(i, 0 if i % 3 else i % 70) for i in range(3000)], "outcome_id long, cust_id long")
     one = spark.createDataFrame([(c, f"name{c}") for c in range(40)], "cust_id long, name string")
     for how in ("left", "left_anti", "left_semi"):
-        split = many_to_one_join(many, one, "cust_id", hot_share=0.1, min_rows=10, how=how)
+        split = many_to_one_join(many, one, "cust_id", hot_share=0.1, how=how)
         plain = many.join(one, "cust_id", how)
         assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
 
@@ -119,3 +121,34 @@ def test_current_accounts_upsert_equals_rebuild(spark):
     arrived = feed.where(F.col("loaded_at") >= F.lit(cut))
     merged = merge_current_accounts(before, arrived)
     assert sorted(merged.collect()) == sorted(current_accounts(feed).collect())
+
+
+@pytest.mark.parametrize("partitions", [8, 64])
+def test_a_long_history_loaded_in_order_has_no_overtaken_snapshot(spark, partitions):
+    """One customer, a snapshot a minute, each loaded 25 hours after extraction."""
+    feed = spark.range(300_000).select(
+        F.col("id").alias("record_id"),
+        F.lit(1).cast("bigint").alias("cust_id"),
+        F.lit(20260101).alias("batch_id"),
+        F.timestamp_seconds(F.col("id") * 60).alias("extracted_at"),
+        F.timestamp_seconds(F.col("id") * 60 + 90_000).alias("loaded_at"),
+    )
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        late = late_arrivals(feed)
+        assert late.count() == 300_000
+        assert late.where("arrived_after_newer").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_latest_outcome_keeps_a_far_future_instant(spark):
+    rows = spark.sql("SELECT 1L AS cust_id, 1 AS defaulted, timestamp'9999-12-31 23:59:59.999999' AS recorded_at")
+    micros = latest_outcomes(rows).select(F.unix_micros("recorded_at")).first()[0]
+    assert micros == rows.select(F.unix_micros("recorded_at")).first()[0]
+
+
+def test_resent_records_tell_differing_copies(spark):
+    feed = spark.createDataFrame([(1, 5, None), (1, None, 5), (2, 5, 5), (2, 5, 5), (3, 1, 1)], "record_id long, a int, b int")
+    assert {tuple(r) for r in resent_records(feed).collect()} == {(1, 2, False), (2, 2, True)}

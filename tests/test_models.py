@@ -77,7 +77,7 @@ def test_kmeans_assigns_each_row_to_nearest_center(spark, tables):
     model = seg.fit_segments(rows, k=4)
     centers = [list(c) for c in model.clusterCenters()]
     assigned = seg.assign_segments(model, rows).collect()
-    for r in assigned[:500]:
+    for r in assigned:
         z = [r.z_sex, r.z_education, r.z_marriage, r.z_age]
         d = [math.dist(z, c) for c in centers]
         assert d[r.cluster] <= min(d) + 1e-9

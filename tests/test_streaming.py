@@ -25,7 +25,7 @@ def test_current_accounts_stream_survives_restart(spark, scratch):
     landing = f"{scratch}/landing"
     for part in (months[:4], months[4:]):
         land(feed, "_month", landing, part)
-        q = sf.start_current_accounts(sf.read_feed_stream(spark, landing), f"{scratch}/changes", f"{scratch}/ckpt")
+        q = sf.start_current_accounts(sf.read_feed_stream(spark, landing, files_per_trigger=1), f"{scratch}/changes", f"{scratch}/ckpt")
         q.awaitTermination()
     streamed = sf.read_current_accounts(spark, f"{scratch}/changes")
     batch = current_accounts(read_table(spark, data_dir("sf0.001"), "account_feed"))
@@ -68,7 +68,7 @@ def test_default_rate_by_sex_stream_retracts_replaced_rows(spark, scratch):
     landing, dims = f"{scratch}/landing", dimensions_of(spark, tables)
     for part in (months[:6], months[6:]):
         land(feed, "_month", landing, part)
-        sf.start_current_accounts(sf.read_feed_stream(spark, landing), f"{scratch}/changes", f"{scratch}/ck1").awaitTermination()
+        sf.start_current_accounts(sf.read_feed_stream(spark, landing, files_per_trigger=1), f"{scratch}/changes", f"{scratch}/ck1").awaitTermination()
         sf.start_default_rate_by_sex(spark, f"{scratch}/changes", dims, f"{scratch}/deltas", f"{scratch}/ck2").awaitTermination()
     got = sf.read_default_rate_by_sex(spark, f"{scratch}/deltas").collect()
     want = default_rate(enrich_current_accounts(spark, tables), ["sex_name"]).collect()
@@ -81,7 +81,7 @@ def test_late_drop_counts_agree_with_the_watermark_metric(spark, scratch):
     months = [r[0] for r in feed.select("_month").distinct().orderBy("_month").collect()]
     landing = f"{scratch}/landing"
     land(feed, "_month", landing, months)
-    kept, seen = sf.start_late_drop_counts(sf.read_feed_stream(spark, landing), f"{scratch}/counts", f"{scratch}/ck")
+    kept, seen = sf.start_late_drop_counts(sf.read_feed_stream(spark, landing, files_per_trigger=1), f"{scratch}/counts", f"{scratch}/ck")
     kept.awaitTermination()
     seen.awaitTermination()
     dropped_by_spark = sum(
