@@ -76,7 +76,10 @@ class Landmarks:
             norm = math.sqrt(sum(v * v for v in found.values())) or 1.0
             for key, value in found.items():
                 self.by_triple.setdefault(key, []).append((number, value / norm))
-        self.highest = {key: max(v for _, v in of) for key, of in self.by_triple.items()}
+        #: By first and last letter, the middle letters and the most that the triple counts for any landmark.
+        self.highest: dict[str, dict[str, float]] = {}
+        for key, of in self.by_triple.items():
+            self.highest.setdefault(key[0] + key[2], {})[key[1]] = max(v for _, v in of)
 
     def similarities(self, word: str) -> dict[int, float]:
         """Landmark numbers and similarities to the power of :data:`POWER`."""
@@ -84,11 +87,11 @@ class Landmarks:
         for i in range(size - 2):
             first = word[i]
             for k in range(i + 2, min(i + SPAN, size)):
-                last, weight = word[k], GAP_WEIGHTS[k - i]
-                for middle in word[i + 1 : k]:
-                    value = highest.get(first + middle + last)
-                    if value:
-                        bound += value * weight
+                middles = highest.get(first + word[k])
+                if middles:
+                    for middle in word[i + 1 : k]:
+                        if middle in middles:
+                            bound += middles[middle] * GAP_WEIGHTS[k - i]
         if bound < LEAST_SIMILARITY * NORMS[min(size, len(NORMS) - 1)]:
             return {}
         found = triples(word)
