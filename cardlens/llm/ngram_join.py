@@ -2,10 +2,14 @@
 
 1. Documents with equal shingle sets become one entry.
 2. Min-hash keys bring similar entries together.  Each is compared with the
-   most central entry of its keys, which joins most copies of a text into groups.
-3. What remains are entries that share a rare token with another group.  A
-   matrix of tokens and groups bounds how much an entry can have in common with
-   any member, and only groups within the bound are opened and compared in full.
+   most central entry of its keys, which links most copies of a text.  Linked
+   entries form a group; others join the group of the centre they are nearest to.
+3. An entry that shares a rare token with another group asks that group.  A
+   matrix of tokens and groups bounds how much the entry can have in common with
+   any member, and only groups within the bound are opened.
+4. Askers and members of an opened group meet in blocks of bounded size, as the
+   product of two matrices.  So a text beside a thousand near copies costs a few
+   rows and not a thousand.
 
 Every link that is reported was verified on whole shingle sets.  A pair at the
 limit of similarity misses all keys with a probability of 3e-10.
@@ -35,6 +39,9 @@ LEAST_SHARED_KEYS = 3
 #: Columns of the token matrix; tokens share them by their hash.
 MATRIX_BITS = 4096
 FREQUENT_TOKENS = 1 << 17
+#: Tokens in a block of entries, on average; each entry counts for ENTRY_TOKENS more, which bounds their number.
+BLOCK_TOKENS = 1 << 15
+ENTRY_TOKENS = 64
 
 MIX = np.random.default_rng(5).integers(1, 2**63, SHINGLE_WORDS + HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 PERMUTATIONS = np.random.default_rng(6).integers(1, 2**63, KEYS * HASHES_PER_KEY, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -116,7 +123,8 @@ def token_sets(docs: DataFrame) -> DataFrame:
     return map_slices(docs.select("entry", "text"), start, "entry long, tokens binary, size int, bits array<long>")
 
 
-def similar(overlap: int, union: int) -> bool:
+def similar(overlap, union):
+    """Whether sets are similar enough, for numbers or arrays of them."""
     return 100 * overlap >= SIMILAR_PERCENT * union
 
 
@@ -186,34 +194,134 @@ def rare_tokens(sets: DataFrame) -> DataFrame:
     return sets.select("entry", "tokens").mapInArrow(choose, "entry long, token long")
 
 
-def opened_pairs(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of entries in different groups that share a rare token, where the token matrix lets them be similar."""
-    in_group = sets.select("entry").join(groups, F.col("entry") == F.col("node"), "left")
-    in_group = materialize(in_group.select("entry", F.coalesce("component", "entry").alias("group")))
-    rows = materialize(rare_tokens(sets).join(in_group, "entry"))
+def placed_entries(sets: DataFrame, linked: DataFrame, stars: DataFrame) -> DataFrame:
+    """Per ``entry`` its ``component`` of links, its ``group`` of similar entries, and the group's ``weight`` and ``n_members``.
+
+    Linked entries form a group.  An entry without links is ``alone`` and joins
+    the group of the centre with which it shares most keys.
+    """
+    nearest = stars.groupBy("b").agg(F.max(F.struct("n", "a"))["a"].alias("centre"))
+    nearest = nearest.join(linked, F.col("centre") == F.col("node"), "left").select(
+        F.col("b").alias("entry"), F.coalesce("component", "centre").alias("near")
+    )
+    placed = materialize(
+        sets.select("entry", "size")
+        .join(linked, F.col("entry") == F.col("node"), "left")
+        .join(nearest, "entry", "left")
+        .select(
+            "entry",
+            "size",
+            F.coalesce("component", "entry").alias("component"),
+            F.coalesce("component", "near", "entry").alias("group"),
+            F.col("component").isNull().alias("alone"),
+        )
+    )
+    weights = placed.groupBy("group").agg(block_weight().alias("weight"), F.count("*").alias("n_members"))
+    return materialize(placed.join(weights, "group"))
+
+
+def block_weight() -> Column:
+    return F.sum(F.col("size").cast("long") + ENTRY_TOKENS)
+
+
+def block_count(weight: str) -> Column:
+    return F.ceil(F.col(weight) / BLOCK_TOKENS)
+
+
+def asked_groups(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``entry`` and ``group`` where the token matrix lets a member of the group be similar to the entry.
+
+    Of two groups that share a rare token, the entries of the lighter one ask.
+    Entries without links ask their own group too; linked ones have nothing to learn there.
+    """
+    rows = materialize(rare_tokens(sets).join(placed.select("entry", "group", "weight"), "entry"))
     several = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rows = materialize(rows.join(materialize(several.select("token")), "token"))
-    others = rows.select("token", F.col("entry").alias("other"), F.col("group").alias("other_group"))
-    # The smaller entry asks; each pair needs to qualify from one side only.
-    across = materialize(
-        rows.join(others, "token")
-        .where((F.col("group") != F.col("other_group")) & (F.col("entry") < F.col("other")))
-        .select("entry", "other", "other_group")
+    rows = materialize(rows.join(several.select("token"), "token"))
+    held = rows.select("token", F.col("group").alias("other"), F.col("weight").alias("other_weight")).distinct()
+    across = (
+        rows.join(held, "token")
+        .where(F.struct("weight", "group") < F.struct("other_weight", "other"))
+        .select("entry", F.col("other").alias("group"))
         .distinct()
     )
-    members = across.select(F.col("other_group").alias("group"), F.col("other").alias("entry")).distinct()
+    asks = materialize(across.union(placed.where("alone AND n_members > 1").select("entry", "group")))
+    members = placed.select("entry", "group").join(asks.select("group").distinct(), "group")
     matrix = token_matrix(members.join(sets.select("entry", "size", "bits"), "entry"))
-    qualified = (
-        across.select("entry", "other_group").distinct()
-        .join(sets.select("entry", "size", "bits"), "entry")
-        .join(matrix, F.col("other_group") == F.col("group"))
+    return (
+        asks.join(sets.select("entry", "size", "bits"), "entry")
+        .join(matrix, "group")
         .where(most_common_tokens() * (100 + SIMILAR_PERCENT) >= least_sizes() * SIMILAR_PERCENT)
-        .select("entry", "other_group")
+        .select("entry", "group")
+    )
+
+
+def opened_links(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of components (``a``, ``b``) that have similar entries, found in the groups that entries ask."""
+    asks = materialize(asked_groups(placed, sets))
+    content = placed.select("entry", "component", "size").join(sets.select("entry", "tokens"), "entry")
+    part = F.pmod(F.xxhash64("entry"), F.col("parts")).alias("part")
+    packed = F.collect_list(F.struct("component", "tokens"))
+
+    asked = placed.select("group", block_count("weight").alias("blocks")).distinct()
+    askers = asks.join(placed.select("entry", "size"), "entry").groupBy("group").agg(block_weight().alias("asking"))
+    sizes = materialize(askers.join(asked, "group").select("group", "blocks", block_count("asking").alias("parts")))
+    asking = (
+        asks.join(sizes, "group")
+        .select("entry", "group", "blocks", part)
+        .join(content, "entry")
+        .groupBy("group", "part", "blocks")
+        .agg(packed.alias("askers"))
+        .select("group", "askers", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     )
-    return across.join(materialize(qualified), ["entry", "other_group"]).select(
-        F.col("entry").alias("a"), F.col("other").alias("b")
+    blocks = (
+        placed.select("entry", "group")
+        .join(sizes.select("group", F.col("blocks").alias("parts")), "group")
+        .select("entry", "group", part)
+        .join(content, "entry")
+        .groupBy("group", F.col("part").alias("block"))
+        .agg(packed.alias("members"))
     )
 
+    def compare(batches):
+        for batch in batches:
+            found = [
+                similar_components(*unpacked(askers), *unpacked(members))
+                for askers, members in zip(batch.column("askers"), batch.column("members"))
+            ]
+            a, b = np.concatenate(found or [np.empty((0, 2), dtype=np.int64)]).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return asking.join(blocks, ["group", "block"]).select("askers", "members").mapInArrow(compare, "a long, b long").distinct()
+
+
+def unpacked(entries: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The components and the token sets of a block."""
+    rows = entries.values
+    return rows.field("component").to_numpy(), [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows.field("tokens")]
+
+
+def similar_components(a: np.ndarray, a_sets: list[np.ndarray], b: np.ndarray, b_sets: list[np.ndarray]) -> np.ndarray:
+    """Distinct pairs of different components, one from ``a`` and one from ``b``, with sets that are similar enough."""
+    a_tokens, b_tokens = np.concatenate(a_sets), np.concatenate(b_sets)
+    common = np.intersect1d(a_tokens, b_tokens)
+    a_sizes, b_sizes = (np.array([len(x) for x in sets]) for sets in (a_sets, b_sets))
+    overlap = np.zeros((len(a), len(b)))
+    for at in range(0, len(common), MATRIX_BITS):
+        columns = common[at : at + MATRIX_BITS]
+        overlap += marked(a_tokens, a_sizes, columns) @ marked(b_tokens, b_sizes, columns).T
+    union = a_sizes[:, None] + b_sizes[None, :] - overlap
+    rows, columns = np.nonzero(similar(overlap, union) & (a[:, None] != b[None, :]))
+    return np.unique(np.stack([a[rows], b[columns]], axis=1), axis=0)
+
+
+def marked(tokens: np.ndarray, sizes: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """A row per set, with 1 in the ``columns`` (sorted tokens) that it has."""
+    place = np.minimum(np.searchsorted(columns, tokens), len(columns) - 1)
+    has = columns[place] == tokens
+    out = np.zeros((len(sizes), len(columns)), dtype=np.float32)
+    out[np.repeat(np.arange(len(sizes)), sizes)[has], place[has]] = 1
+    return out
+
 
 def central_entries(shared: DataFrame) -> DataFrame:
     """Per ``key`` the entry with most company over all of its keys.
@@ -280,17 +388,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.col("text")).join(materialize(one_each), "doc_id")
     sets = materialize(token_sets(texts).dropDuplicates(["entry"]))
 
-    stars = (
+    stars = materialize(
         shared.join(centres, "key")
         .where("entry != centre")
         .groupBy(F.col("centre").alias("a"), F.col("entry").alias("b"))
-        .count()
-        .where(F.col("count") >= LEAST_SHARED_KEYS)
-        .select("a", "b")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= LEAST_SHARED_KEYS)
     )
     links = materialize(verified(stars, sets))
     groups = connected_components(links)
-    more = materialize(verified(opened_pairs(groups, sets), sets))
+    more = materialize(opened_links(placed_entries(sets, groups, stars), sets))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
