@@ -13,8 +13,10 @@ that looks worst so far, fits the machine, and chooses anew.
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -44,6 +46,7 @@ LANDMARKS = 120
 #: Rounds of choosing the worst sentences and fitting.
 ROUNDS = 5
 REGULARIZATION = 1e-5
+FIT_ROWS = 8_192
 
 
 def triples(word: str) -> dict[str, float]:
@@ -135,6 +138,11 @@ class ToxicityModel:
         return 1 / (1 + math.exp(min(50.0, max(-50.0, -self.slope * (self.worst(text) - self.middle)))))
 
 
+def word_sets(texts: Iterable[str]) -> list[set[str]]:
+    """The distinct words of each text; texts share equal words in memory."""
+    return [{intern(w) for words in sentences(text) for w in words} for text in texts]
+
+
 def choose_landmarks(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
     """Half the landmarks are the words most typical of toxic texts, half the most frequent ones."""
     bad, good = (Counter(w for words in texts for w in words if 3 <= len(w) <= 20) for texts in (toxic, clean))
@@ -153,11 +161,15 @@ def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """A linear machine with squared hinge loss by Newton steps; the last column of ``x`` is constant."""
     w = np.zeros(x.shape[1])
     for _ in range(25):
-        margin = 1 - y * (x @ w)
-        active = margin > 0
-        xa, ya, ca = x[active], y[active], weight[active]
-        gradient = REGULARIZATION * w - xa.T @ (ca * ya * margin[active])
-        step = np.linalg.solve((xa * ca[:, None]).T @ xa + REGULARIZATION * np.eye(len(w)), gradient)
+        gradient, curvature = REGULARIZATION * w, REGULARIZATION * np.eye(len(w))
+        for at in range(0, len(x), FIT_ROWS):  # in blocks, to copy few rows at a time
+            block = slice(at, at + FIT_ROWS)
+            margin = 1 - y[block] * (x[block] @ w)
+            active = (margin > 0) & (weight[block] > 0)
+            xa, ya, ca = x[block][active], y[block][active], weight[block][active]
+            gradient -= xa.T @ (ca * ya * margin[active])
+            curvature += (xa * ca[:, None]).T @ xa
+        step = np.linalg.solve(curvature, gradient)
         w -= step
         if np.abs(step).max() < 1e-6:
             break
@@ -171,28 +183,29 @@ def train(texts: list[tuple[str, int]], toxic_share: float | None = None) -> Tox
     rows have another one.
     """
     texts = sorted(texts)
-    split = [[words for words in sentences(text) if words] for text, _ in texts]
     labels = np.array([label for _, label in texts])
-    bags = [{w for words in document for w in words} for document in split]
-    toxic, clean = ([b for b, l in zip(bags, labels) if l == label] for label in (1, 0))
+    toxic, clean = (word_sets(text for text, l in texts if l == label) for label in (1, 0))
     if not any(toxic) or not any(clean):
         return None
     landmarks = Landmarks(choose_landmarks(toxic, clean))
+    del toxic, clean
     size = len(landmarks.words)
     similar = Memo(landmarks.similarities)
     # Sentences that resemble no landmark all look alike: one of them per text is enough.
-    rows, owner = [], []
-    for number, document in enumerate(split):
-        rows.append(np.zeros(size + 1))
+    owner, row, column, values = array("q"), array("q"), array("q"), array("d")
+    for number, (text, _) in enumerate(texts):
         owner.append(number)
-        for words in document:
+        for words in sentences(text):
             found = [item for w in words for item in similar[w].items()]
             if found:
-                rows.append(np.zeros(size + 1))
-                owner.append(number)
                 for landmark, value in found:
-                    rows[-1][landmark] += value
-    x, owner = np.array(rows), np.array(owner)
+                    row.append(len(owner))
+                    column.append(landmark)
+                    values.append(value)
+                owner.append(number)
+    owner = np.array(owner)
+    x = np.zeros((len(owner), size + 1))
+    np.add.at(x, (np.array(row, dtype=np.int64), np.array(column, dtype=np.int64)), np.array(values))
     x[:, -1] = 1
     y = labels[owner] * 2.0 - 1
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -202,8 +215,8 @@ def train(texts: list[tuple[str, int]], toxic_share: float | None = None) -> Tox
         for begin, end in zip(starts, [*starts[1:], len(y)]):
             worst[begin + int(score[begin:end].argmax())] = True
         used = worst | (y < 0)
-        weight = np.where(y[used] > 0, 0.5 / max(1, (y[used] > 0).sum()), 0.5 / (y[used] < 0).sum())
-        w = fit_svm(x[used], y[used], weight)
+        weight = used * np.where(y > 0, 0.5 / max(1, (used & (y > 0)).sum()), 0.5 / (y < 0).sum())
+        w = fit_svm(x, y, weight)
         score = x @ w
     highest = np.maximum.reduceat(score, starts) - w[-1]
     share = toxic_share or float(labels.mean())
