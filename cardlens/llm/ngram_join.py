@@ -166,8 +166,8 @@ def frequent_tokens(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(times[often])], names=["token", "n"])
 
     counts = sets.select("tokens").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).collect()
-    tokens, times = (np.array([r[c] for r in rows], dtype=np.int64) for c in ("token", "n"))
+    rows = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toArrow()
+    tokens, times = (rows.column(c).to_numpy() for c in ("token", "n"))
     order = np.argsort(tokens)
     return tokens[order], times[order]
 
