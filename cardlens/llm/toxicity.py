@@ -20,6 +20,7 @@ from sys import intern
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,7 +220,7 @@ def train(texts: list[tuple[str, int]], toxic_share: float | None = None) -> Tox
         w = fit_svm(x, y, weight)
         score = x @ w
     highest = np.maximum.reduceat(score, starts) - w[-1]
-    share = toxic_share or float(labels.mean())
+    share = toxic_share if toxic_share is not None else float(labels.mean())
     slope, middle = fit_curve(highest, labels, np.where(labels == 1, share / labels.sum(), (1 - share) / (1 - labels).sum()))
     return ToxicityModel(landmarks.words, w[:-1].tolist(), slope, middle)
 
@@ -241,16 +242,38 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def training_texts(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
-    """At most :data:`TRAINING_TEXTS` texts of each label, chosen by a hash of their ids."""
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+def usable_labels(labels: DataFrame) -> DataFrame:
+    return labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+
+
+def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of at most :data:`TRAINING_TEXTS` texts of each label, chosen by a hash of their ids."""
+    usable = usable_labels(labels)
     chosen = [
         usable.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
         for label in (0, 1)
     ]
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"))
-    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic").collect()
-    return [(r["text"], r["toxic"]) for r in rows]
+    return texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """The model that :func:`train` fits on the labelled documents.
+
+    The sample is bounded, so one task fits it, and the driver gets only the
+    model.  The share of toxic documents comes from all usable labels, as the
+    sample may hold as many toxic texts as clean ones.
+    """
+    toxic_share = usable_labels(labels).agg(F.avg("toxic")).first()[0]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = train([(row["text"], row["toxic"]) for batch in batches for row in batch.to_pylist()], toxic_share)
+        if model:
+            yield pa.RecordBatch.from_arrays([pa.array([part]) for part in model.parts], names=["landmarks", "weights", "slope", "middle"])
+
+    fitted = "landmarks array<string>, weights array<double>, slope double, middle double"
+    rows = training_texts(docs, labels).repartition(1).mapInArrow(fit, fitted).collect()
+    return ToxicityModel(*rows[0]) if rows else None
 
 
 def scorer(spark: SparkSession, model: ToxicityModel | None) -> Callable[[Column], Column]:
@@ -284,11 +307,11 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
 def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the texts that a model learned from ``labels`` predicts to be toxic."""
-    model = train(training_texts(docs, labels))
+    model = learn(docs, labels)
     return docs.where(scorer(docs.sparkSession, model)(F.col("text")) < 0.5)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from the labelled ones."""
     docs = documents(spark, tables_dir)
-    return toxicity_scores(docs, train(training_texts(docs, read_table(spark, tables_dir, "labels"))))
+    return toxicity_scores(docs, learn(docs, read_table(spark, tables_dir, "labels")))
