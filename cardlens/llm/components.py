@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.operators.materialize import materialize
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the session's checkpoint folder, or persisted where none is set.
+
+    A checkpoint keeps the planner's estimate of the size, and each join
+    multiplies two of them.  In a loop, that makes numbers of megabytes.  A
+    table has the size of its files.
+    """
+    spark = df.sparkSession
+    shared = spark.sparkContext.getCheckpointDir()
+    if not shared:
+        return materialize(df)
+    path = f"{shared}/labels-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for the nodes of ``links`` (``a``, ``b``).
 
@@ -26,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels.join(offered, "node").select("node", F.least("component", "offered").alias("component"), F.col("component").alias("before"))
         )
         further = nearer.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        jumped = materialize(nearer.join(further, "component").select("node", F.col("next").alias("component"), "before"))
+        jumped = stored(nearer.join(further, "component").select("node", F.col("next").alias("component"), "before"))
         labels = jumped.select("node", "component")
         if jumped.where(F.col("component") != F.col("before")).isEmpty():
             return labels
