@@ -270,6 +270,17 @@ def test_toxicity_scores_every_row(spark, texts):
     assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in scores.values())
 
 
+def test_toxicity_learns_from_labelled_documents(spark):
+    texts = [f"number {k} is fine" if k % 4 else f"number {k} is vile" for k in range(80)] + [None]
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(80)] + [(None, 1), (80, None)], "doc_id long, toxic int")
+    model = toxicity.learn(docs, labels)
+    assert model.probability("this is vile") > 0.5 > model.probability("this is fine")
+    assert {r["doc_id"] for r in toxicity.keep_clean(docs, labels).collect()} == {k for k in range(81) if k % 4 or k == 80}
+    assert toxicity.learn(docs, labels.where("toxic = 0")) is None
+    assert toxicity.learn(docs, labels.limit(0)) is None
+
+
 def test_empty_tables_and_missing_ids(spark):
     vocabulary = [("<unk>", 0.0), ("▁", -1.0), ("a", -1.0)]
     pieces, bpe = file_bytes(tokenizer("piece_bpe_32k.model")), file_bytes(tokenizer("byte_bpe_50k.json"))
