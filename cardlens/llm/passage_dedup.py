@@ -5,7 +5,9 @@ Equal passages, though, contain the same anchor: the 32-byte string with the
 smallest hash.  So only anchors are counted across the corpus, and only the
 surroundings of those that repeat are brought together.  There, the texts from
 the anchor on are sorted by :mod:`suffixes`, and neighbours in that order show
-how far two surroundings agree.
+how far two surroundings agree.  A passage quoted in very many texts would bring
+too many surroundings together; the 400-byte strings around such an anchor are
+counted by their hashes instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm.batches import documents, map_slices, texts_of
@@ -28,6 +30,8 @@ from cardlens.operators.materialize import materialize
 PASSAGE_BYTES = 400
 ANCHOR_BYTES = 32
 ANCHORS_PER_PASSAGE = PASSAGE_BYTES - ANCHOR_BYTES + 1
+#: Surroundings of anchors with up to this many places are sorted in one task, those of others are hashed.
+SORTED_PLACES = 2_000
 
 RANDOM = np.random.default_rng(7).integers(1, 2**63, 261, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: The low bits of a hash give way to its position, so that the smallest one can be located.
@@ -153,6 +157,49 @@ def shared_reaches(surroundings: DataFrame) -> DataFrame:
     )
 
 
+def counted_reaches(surroundings: DataFrame) -> DataFrame:
+    """The same as :func:`shared_reaches`, found by counting hashes of all passages: no task needs a whole anchor."""
+
+    def start():
+        def work(rows):
+            out = {name: [] for name in ("anchor", "surrounding", "back", "passage", "times", "previous", "next")}
+            for anchor, surrounding, before, part, times in zip(*(column.to_pylist() for column in rows.columns)):
+                n = len(part) - PASSAGE_BYTES + 1
+                out["anchor"] += [anchor] * n
+                out["surrounding"] += [surrounding] * n
+                out["back"] += range(before, before - n, -1)
+                out["passage"] += [xxhash.xxh3_64_intdigest(part[i : i + PASSAGE_BYTES]) - 2**63 for i in range(n)]
+                out["times"] += [times] * n
+                out["previous"] += [-1, *part[: n - 1]]
+                out["next"] += [*part[PASSAGE_BYTES:], -1]
+            return out
+
+        return work
+
+    passages = map_slices(
+        materialize(surroundings),
+        start,
+        "anchor long, surrounding long, back int, passage long, times long, previous int, next int",
+    )
+
+    def goes_on(byte: str) -> Column:
+        return (F.min(byte) == F.max(byte)) & (F.min(byte) >= 0)
+
+    # All passages of a surrounding contain its anchor, so what they cover has no gaps and the outermost
+    # suffice.  One that goes on alike on both sides wherever it occurs is never outermost.
+    repeated = materialize(
+        passages.groupBy("anchor", "passage")
+        .agg(F.sum("times").alias("n"), (goes_on("previous") & goes_on("next")).alias("inner"))
+        .where("n > 1 AND NOT inner")
+        .select("anchor", "passage")
+    )
+    return (
+        passages.join(repeated, ["anchor", "passage"], "left_semi")
+        .groupBy("anchor", "surrounding")
+        .agg(F.max("back").alias("back"), (F.lit(PASSAGE_BYTES) - F.min("back")).alias("ahead"))
+    )
+
+
 def anchor_places(texts: DataFrame) -> DataFrame:
     """Where the repeated anchors of ``texts`` are: ``text_key, anchor, surrounding, position``."""
 
@@ -220,13 +267,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         long_texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     )
     anchors_of = one_each.join(long_texts, ["text_key", "doc_id"]).select("text_key", "doc_id", F.explode("anchors").alias("anchor"))
-    repeated = materialize(anchors_of.groupBy("anchor").count().where("count > 1").select("anchor"))
+    repeated = materialize(
+        anchors_of.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > SORTED_PLACES).alias("often"))
+    )
     wanted = (
-        anchors_of.join(repeated, "anchor").groupBy("text_key", "doc_id").agg(F.collect_set("anchor").alias("repeated"))
+        anchors_of.join(repeated, "anchor")
+        .groupBy("text_key", "doc_id")
+        .agg(F.collect_set("anchor").alias("repeated"), F.collect_set(F.when(F.col("often"), F.col("anchor"))).alias("often"))
     )
     texts = materialize(rows.join(wanted, "doc_id").dropDuplicates(["text_key"]))
 
-    reaches = materialize(shared_reaches(surroundings_of(texts)))
+    def around(chosen: Column) -> DataFrame:
+        return surroundings_of(texts.select("text_key", "text", chosen.alias("repeated")).where(F.size("repeated") > 0))
+
+    reaches = materialize(
+        shared_reaches(around(F.array_except("repeated", "often"))).union(counted_reaches(around(F.col("often"))))
+    )
     span = F.struct((F.col("position") - F.col("back")).alias("start"), (F.col("position") + F.col("ahead")).alias("end"))
     spans = anchor_places(texts).join(reaches, ["anchor", "surrounding"]).groupBy("text_key").agg(F.collect_set(span).alias("spans"))
     cut = without_spans(texts.join(spans, "text_key").select("text_key", "text", "spans"))

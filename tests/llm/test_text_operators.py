@@ -155,6 +155,33 @@ def test_repeated_passages_match_brute_force(spark, texts):
         assert tuple(found[i])[1:] == (len(text), sum(gone), runs, hashlib.sha256(kept).hexdigest())
 
 
+def test_a_passage_quoted_very_often_is_not_gathered_in_one_task(spark, monkeypatch):
+    draw = random.Random(5)
+
+    def letters(n):
+        return "".join(draw.choices("abcdefghij ", k=n))
+
+    passage, longer = letters(450), letters(60)
+    # Every third text quotes 60 bytes more.
+    texts = [f"{letters(300)}#{passage}{longer if i % 3 == 0 else ''}#{letters(300)}" for i in range(2_400)]
+    gathered = []
+    sort = passage_dedup.shared_reaches
+
+    def watched(surroundings):
+        gathered.extend(r["count"] for r in surroundings.groupBy("anchor").count().collect())
+        return sort(surroundings)
+
+    monkeypatch.setattr(passage_dedup, "shared_reaches", watched)
+    found = rows_by_id(passage_dedup.remove_repeated_passages(table(spark, texts)))
+    assert max(gathered, default=0) <= 2_000
+    counts = Counter(text[i : i + 400] for text in texts for i in range(len(text) - 399))
+    for i, text in enumerate(texts):
+        gone = {j for at in range(len(text) - 399) if counts[text[at : at + 400]] > 1 for j in range(at, at + 400)}
+        kept = "".join(c for j, c in enumerate(text) if j not in gone)
+        assert (found[i]["n_removed"], found[i]["n_spans"]) == (len(gone), 1)
+        assert found[i]["kept_sha256"] == hashlib.sha256(kept.encode()).hexdigest()
+
+
 def test_near_duplicates_match_brute_force(spark, texts):
     found = rows_by_id(ngram_join.near_duplicates(table(spark, texts)))
     sets = []
