@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ ZSTD_LEVEL = 3
 CLASSES_PER_DOUBLING = 2
 ALLOWED_DEVIATIONS = 4.5
 LEAST_DEVIATION = 0.006
+#: The spread of prose falls with the square root of its length: 0.025 at 256 bytes.  Many near copies can't narrow it.
+LEAST_DEVIATION_OF_A_BYTE = 0.4
 
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\v\f\r"
@@ -110,12 +113,13 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
                 repeated_lines(text),
                 n_repeat,
                 failed,
+                xxhash.xxh3_64_intdigest(text) - 2**63,
                 math.floor(CLASSES_PER_DOUBLING * math.log2(len(text) or 1)),
                 *compression(text, compressor),
             )
 
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-        names += ("length_class", "ratio", "in_limits")
+        names += ("text_hash", "length_class", "ratio", "in_limits")
 
         def work(rows):
             found = [verdict(text.encode()) for text in rows.column("text").to_pylist()]
@@ -128,24 +132,30 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
             texts_of(docs),
             start,
             "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-            " base_failed boolean, length_class int, ratio double, in_limits boolean",
+            " base_failed boolean, text_hash long, length_class int, ratio double, in_limits boolean",
         )
     )
     usual = corpus_limits(measured.where(~F.col("base_failed")))
     deviates = F.abs(F.col("ratio") - F.col("median")) > F.col("allowed")
     return measured.join(F.broadcast(usual), "length_class", "left").select(
-        *[c for c in measured.columns if c not in ("length_class", "in_limits")],
+        *[c for c in measured.columns if c not in ("text_hash", "length_class", "in_limits")],
         (~F.col("base_failed") & F.col("in_limits") & ~F.coalesce(deviates, F.lit(False))).alias("kept"),
     )
 
 
 def corpus_limits(measured: DataFrame) -> DataFrame:
-    """Median ratio and allowed distance from it per length class: two rows per doubling of the length."""
+    """Median ratio and allowed distance from it per length class: two rows per doubling of the length.
+
+    Each different text counts once, however many copies there are.
+    """
     quartiles = F.percentile_approx("ratio", [0.25, 0.5, 0.75], 10_000).alias("q")
+    least = LEAST_DEVIATION_OF_A_BYTE / F.sqrt(F.pow(F.lit(2.0), F.col("length_class") / CLASSES_PER_DOUBLING))
     # A normal distribution has its quartiles 1.349 standard deviations apart.
-    deviation = F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(LEAST_DEVIATION))
+    deviation = F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(LEAST_DEVIATION), least)
     return (
-        measured.groupBy("length_class")
+        measured.select("text_hash", "length_class", "ratio")
+        .distinct()
+        .groupBy("length_class")
         .agg(quartiles)
         .select("length_class", F.col("q")[1].alias("median"), (ALLOWED_DEVIATIONS * deviation).alias("allowed"))
     )

@@ -225,6 +225,20 @@ def test_quality_counts_match_brute_force(spark, texts):
     assert not found[len(texts)]["kept"]
 
 
+def test_copies_do_not_narrow_the_quality_limits(spark):
+    draw = random.Random(8)
+
+    def prose(letters):
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(70))
+
+    # Fewer letters compress better, so the ratios differ.
+    texts = [prose("abcdefghijklmnopqrstuvwxyz"[: 7 + i % 6]) for i in range(60)]
+    alone = rows_by_id(quality.quality_verdicts(table(spark, texts)))
+    copied = rows_by_id(quality.quality_verdicts(table(spark, texts + texts[:1] * 300)))
+    assert all(alone[i]["kept"] for i in range(60))
+    assert all(copied[i]["kept"] for i in range(60))
+
+
 def test_later_repeats_of_three_lines_go(spark):
     texts = ["a\nb\nc\nd", "x\na\n\nb\n c \ny", "a\nb", None, "", "a\nb\nc\nd", "q\nq\nq\nq\nq"]
     found = rows_by_id(line_dedup.remove_repeated_lines(table(spark, texts)))
