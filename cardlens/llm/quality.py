@@ -30,7 +30,7 @@ RATIO_BANDS = [
     (2048, 0.32, 0.64),
     (4096, 0.30, 0.62),
 ]
-#: Full chunks of this many bytes are held to limits of their own.
+#: Chunks of this many bytes, the last one ending with the text, are held to limits of their own.
 CHUNK_BYTES = 2048
 CHUNK_BAND = (0.20, 0.70)
 ZSTD_LEVEL = 3
@@ -72,7 +72,7 @@ def repeated_lines(text: bytes) -> int:
 
 
 def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float | None, bool]:
-    """The ratio of a text of at least 128 bytes, and whether it and each full chunk keep the fixed limits."""
+    """The ratio of a text of at least 128 bytes, and whether it and each chunk keep the fixed limits."""
 
     def ratio(part: bytes) -> float:
         return len(compressor.compress(part)) / len(part)
@@ -82,7 +82,10 @@ def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[floa
         return None, True
     whole = ratio(text)
     low, high = CHUNK_BAND
-    chunks = (text[at : at + CHUNK_BYTES] for at in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES))
+    starts = [*range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if starts and len(text) % CHUNK_BYTES:
+        starts.append(len(text) - CHUNK_BYTES)
+    chunks = (text[at : at + CHUNK_BYTES] for at in starts)
     return whole, band[0][1] <= whole <= band[0][2] and all(low <= ratio(chunk) <= high for chunk in chunks)
 
 

@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import zstandard
 
 from cardlens.llm import (
     line_dedup,
@@ -225,6 +226,15 @@ def test_quality_counts_match_brute_force(spark, texts):
     assert not found[len(texts)]["kept"]
 
 
+def test_a_bad_end_of_a_text_breaks_the_quality_limits():
+    draw = random.Random(9)
+    text = " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(4_000)).encode()[: 10 * 2048]
+    compressor = zstandard.ZstdCompressor(level=quality.ZSTD_LEVEL)
+    assert quality.compression(text, compressor)[1]
+    assert quality.compression(text + text[:1_900], compressor)[1]
+    assert not quality.compression(text + (b"buy now " * 300)[:1_900], compressor)[1]
+
+
 def test_copies_do_not_narrow_the_quality_limits(spark):
     draw = random.Random(8)
 
