@@ -33,11 +33,14 @@ STRICT = {
 }
 #: Generous patterns for loosely written forms.
 LOOSE = {
-    "email": r"(?<![\w.+-])[\w.+-]{1,64}+\s?(?:\(at\)|\[at\]|\bat\b)\s?[\w-]{1,63}+"
-    r"(?:\s?(?:\(dot\)|\[dot\]|\bdot\b)\s?[\w-]{2,63}+){1,4}",
+    "email": r"(?i)(?<![\w.+-])[\w.+-]{1,64}+\s?(?:\(at\)|\[at\]|\bat\b)\s?[\w-]{1,63}+"
+    r"(?:(?:\s?(?:\(dot\)|\[dot\]|\bdot\b)\s?|\.)[\w-]{2,63}+){1,4}",
     "ip": r"(?<![\w.])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\s\.\s?|\.\s)[0-9]{1,3}){3}(?![\w.])",
     "card": r"(?<![\w.,+-])[0-9]{4}(?:[./_]|\s?-\s?|\s{1,2})[0-9]{4,6}(?:(?:[./_]|\s?-\s?|\s{1,2})[0-9]{3,5}){1,3}(?![\w-])",
-    "phone": r"(?<![\w.,+(-])(?:\([0-9]{2,5}\)|[0-9]{2,5})[\x20./-]{1,2}[0-9]{3,4}[\x20./-][0-9]{3,5}(?![\w-])",
+    # Two or three groups, or pairs of digits that are not part of a longer row of numbers.
+    "phone": r"(?<![\w.,+(-])(?:(?:\([0-9]{2,5}\)|[0-9]{2,5})[\x20./-]{1,2}[0-9]{3,4}[\x20./-][0-9]{3,5}"
+    r"|(?:\(0[0-9]{1,4}\)|0[0-9]{1,4})[\x20./-]{1,2}[0-9]{5,9}"
+    r"|(?<![0-9][\x20./-])0[0-9]([\x20./-])[0-9]{2}(?:\1[0-9]{2}){3}(?![\x20./-][0-9]))(?![\w-])",
 }
 PART_UP_TO_255 = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Words that announce personal data, looked for in the characters before a span.
@@ -118,6 +121,7 @@ def features(span: Column) -> Column:
         value.rlike(r"^[\w.+-]*[0-9._+-]").cast("int"),
         span["before"].rlike(ANNOUNCED).cast("int"),
         span["before"].rlike(r"[\w=\"']$").cast("int"),
+        value.rlike(r"[(\[]").cast("int"),
     ]
     return F.array(*[x.cast("double") for x in numbers])
 
@@ -125,7 +129,7 @@ def features(span: Column) -> Column:
 def training_examples(docs: DataFrame) -> DataFrame:
     """``x`` (features), ``label`` and ``part`` (0 to 9) of spans made from strict finds in a bounded sample.
 
-    Label 1: the find in a loose form.  Label 0: the same form with its check
+    Label 1: the find in loose forms.  Label 0: such a form with its check
     broken, for numbers by exchanging digits, for addresses by ordinary words.
     """
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
@@ -144,7 +148,32 @@ def training_examples(docs: DataFrame) -> DataFrame:
         .when(F.col("kind") == "card", F.regexp_replace(loose, r"\d$", ((F.right(number, F.lit(1)).cast("int") + 1) % 10).cast("string")))
         .otherwise(F.regexp_replace(loose, r"\d\d\d-", "-"))
     )
-    both = F.explode(F.array(F.struct(loose.alias("value"), F.lit(1.0).alias("label")), F.struct(broken.alias("value"), F.lit(0.0).alias("label"))))
+    national = F.concat(F.lit("0"), F.right(number, F.lit(9)))
+    domain = F.regexp_extract(value, "@(.*)$", 1)
+    word = F.element_at(F.array(*map(F.lit, ["us", "look", "available"])), (F.pmod(F.xxhash64("value"), F.lit(3)) + 1).cast("int"))
+
+    def examples(label: float, *values: Column) -> Column:
+        return F.array(*[F.struct(v.alias("value"), F.lit(label).alias("label")) for v in values])
+
+    more = F.when(
+        F.col("kind") == "email",
+        F.concat(
+            examples(1.0, *[F.regexp_replace(value, "@", at) for at in (" (at) ", "[at]", " at ")]),
+            examples(0.0, F.concat(word, F.lit(" at "), domain)),
+        ),
+    ).when(
+        F.col("kind") == "phone",
+        F.concat(
+            examples(
+                1.0,
+                F.regexp_replace(national, r"(\d\d)(?=\d)", "$1 "),
+                F.regexp_replace(national, r"^(\d{3})", "$1 "),
+                F.regexp_replace(national, r"^(\d{4})", "$1 "),
+            ),
+            examples(0.0, F.regexp_replace(F.left(national, F.lit(8)), r"^(\d{3})", "$1 ")),
+        ),
+    )
+    both = F.explode(F.concat(examples(1.0, loose), examples(0.0, broken), F.coalesce(more, F.slice(examples(0.0, broken), 1, 0))))
     made = spans.select("kind", "before", F.pmod(F.xxhash64("value"), F.lit(10)).alias("part"), both.alias("made"))
     span = F.struct("kind", F.col("made.value").alias("value"), "before")
     return made.select(features(span).alias("x"), F.col("made.label").alias("label"), "part")

@@ -296,6 +296,24 @@ def test_strict_personal_data_matches_brute_force(spark):
         assert found[i]["n_email"] == sum(x.startswith("email") for x in expected)
 
 
+def test_loose_addresses_and_phone_numbers_are_masked(spark):
+    draw = random.Random(4)
+
+    def digits(n):
+        return "".join(draw.choices("0123456789", k=n))
+
+    # Made-up addresses and numbers, strict ones to learn from and loose ones to find.
+    strict = [
+        f"mail {''.join(draw.choices('abcdefgh', k=draw.randrange(2, 9)))}@mail.org or call +49 {digits(3)} {digits(7)} now"
+        for _ in range(400)
+    ]
+    loose = ["jo (at) mail.org", "jo[at]mail.org", "Jo AT mail DOT org", "06 12 34 56 78", "030 12345678", "0171 1234567"]
+    plain = ["01 02 03 04 05 06 07 08", "on 01.02.2003 04:30", "look at this. Then go"]
+    rows = rows_by_id(personal_data.redact(table(spark, [f"contact: {t} today" for t in loose + plain] + strict)))
+    tags = ["[EMAIL]"] * 3 + ["[PHONE]"] * 3
+    assert [rows[i]["text"] for i in range(9)] == [f"contact: {t} today" for t in tags + plain]
+
+
 def test_redaction_replaces_spans(spark):
     texts = ["mail a@b.org now", None, "nothing", "😀 10.1.2.3, +1 (499) 555-6503."]
     df = personal_data.redact(table(spark, texts))
