@@ -26,7 +26,9 @@ from cardlens.llm.components import stored
 from cardlens.llm.packing import TextEncoder, byte_of_character
 
 #: Characters of text whose tokens are in memory at a time; a longer text comes alone.
-TEXT_AT_ONCE = 2_000_000
+TEXT_AT_ONCE = 200_000
+#: Documents whose links are in memory at a time.
+DOCUMENTS_AT_ONCE = 1024
 ALIGNED = "doc_id long, n_a long, n_b long, groups string, link_a array<int>, link_b array<int>"
 
 
@@ -149,6 +151,12 @@ def align_tokens(docs: DataFrame, tokenizer_json: bytes, piece_model: bytes) ->
     return map_slices(texts_of(docs), start, ALIGNED)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+            yield batch.slice(at, DOCUMENTS_AT_ONCE)
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each two tokens end together: ``a, b, links, best``.
 
@@ -159,7 +167,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "links": pa.array([], pa.int64())})
-        for batch in batches:
+        for batch in slices(batches):
             a, b = (batch.column(name).flatten() for name in ("link_a", "link_b"))
             new = pa.table({"a": a, "b": b, "links": np.ones(len(a), np.int64)})
             summed = pa.concat_tables([total, new]).group_by(["a", "b"], use_threads=False).aggregate([("links", "sum")])
@@ -189,7 +197,7 @@ def link_scores(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, links, best = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             a, b = batch.column("link_a"), batch.column("link_b")
             at = np.searchsorted(keys, a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy())
             borders = a.offsets.to_numpy() - a.offsets[0].as_py()
