@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -61,25 +62,39 @@ def training_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(n, "cust_id", "line_id").sortWithinPartitions("cust_id", "line_id")
 
 
-def estimators(seed: int = 1) -> dict[str, object]:
+COLUMNS = dict(featuresCol="features", labelCol="label_d", predictionCol="prediction")
+
+
+def estimators(seed: int = 1, tree_depth: int = 4, forest_depth: int = 5) -> dict[str, object]:
     """The three classifiers with every parameter set explicitly."""
-    common = dict(featuresCol="features", labelCol="label_d", predictionCol="prediction")
     return {
         "decision_tree": DecisionTreeClassifier(
-            maxDepth=4, impurity="gini", maxBins=32, seed=seed, **common
+            maxDepth=tree_depth, impurity="gini", maxBins=32, seed=seed, **COLUMNS
         ),
         "random_forest": RandomForestClassifier(
             numTrees=20,
-            maxDepth=5,
+            maxDepth=forest_depth,
             impurity="gini",
             maxBins=32,
             bootstrap=True,
             featureSubsetStrategy="sqrt",
             subsamplingRate=1.0,
             seed=seed,
-            **common,
+            **COLUMNS,
         ),
-        "naive_bayes": NaiveBayes(smoothing=1.0, modelType="multinomial", **common),
+        "naive_bayes": NaiveBayes(smoothing=1.0, modelType="multinomial", **COLUMNS),
+    }
+
+
+def candidates(seed: int = 1) -> dict[str, object]:
+    """Classifiers to choose from; of equally good ones the first wins."""
+    shallow, deep = estimators(seed), estimators(seed, tree_depth=8, forest_depth=10)
+    return {
+        "decision_tree_4": shallow["decision_tree"],
+        "decision_tree_8": deep["decision_tree"],
+        "random_forest_5": shallow["random_forest"],
+        "random_forest_10": deep["random_forest"],
+        "naive_bayes": shallow["naive_bayes"],
     }
 
 
@@ -99,8 +114,9 @@ def fit_models(
     partitions: int | None = None,
     features: Sequence[str] = FEATURE_INPUTS,
     parallelism: int = 3,
+    specs: Mapping[str, object] | None = None,
 ) -> dict[str, PipelineModel]:
-    """Fit the named classifiers on the same (persisted) training rows.
+    """Fit the named classifiers (of ``specs``, else the three default ones) on the same (persisted) training rows.
 
     The fits are independent, so up to ``parallelism`` of them run as
     concurrent Spark jobs (as ``CrossValidator(parallelism=...)`` does);
@@ -108,7 +124,7 @@ def fit_models(
     """
     laid_out = _with_double_label(training_layout(train, partitions)).persist()
     try:
-        specs = estimators(seed)
+        specs = specs or estimators(seed)
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
             fitted = {name: pool.submit(_pipeline(specs[name], features).fit, laid_out) for name in names}
             return {name: future.result() for name, future in fitted.items()}
@@ -142,6 +158,24 @@ def accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
+def cross_validate(train: DataFrame, specs: Mapping[str, object], folds: int = 5) -> dict[str, float]:
+    """Share of the training rows that each classifier of ``specs`` predicts right while they are left out.
+
+    A customer's rows all fall into one fold, by a hash of the id.
+    """
+    fold = md5_prefix_number(F.col("cust_id"), "fold") % F.lit(folds)
+    rows = train.withColumn("fold", fold)
+    correct, n = dict.fromkeys(specs, 0), 0
+    for left_out in range(folds):
+        models = fit_models(rows.where(F.col("fold") != left_out), list(specs), specs=specs)
+        held = rows.where(F.col("fold") == left_out)
+        scored = [accuracy(score_test_rows(model, held)).withColumn("name", F.lit(name)) for name, model in models.items()]
+        for row in reduce(DataFrame.unionByName, scored).collect():
+            correct[row["name"]] += row["correct"]
+        n += row["test_rows"]
+    return {name: right / n for name, right in correct.items()}
+
+
 def naive_bayes_parameters(
     spark: SparkSession, model: PipelineModel, train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS
 ) -> DataFrame:

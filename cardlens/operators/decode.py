@@ -20,8 +20,13 @@ def dimension_table(dims: DataFrame, dimension: str) -> DataFrame:
     two records give one code different names, the first name in text order
     is used.
     """
-    unique = dims.where(F.col("code").isNotNull()).groupBy("dimension", "code").agg(F.min("name").alias("name"))
-    return _one_dimension(unique, dimension)
+    return _one_dimension(_unique_codes(dims), dimension)
+
+
+def _unique_codes(dims: DataFrame) -> DataFrame:
+    """One named row per dimension and code; records without a code or a name decode nothing."""
+    named = dims.where(F.col("code").isNotNull() & F.col("name").isNotNull())
+    return named.groupBy("dimension", "code").agg(F.min("name").alias("name"))
 
 
 def _one_dimension(unique: DataFrame, dimension: str) -> DataFrame:
@@ -36,7 +41,7 @@ def _code_tables(dims: DataFrame) -> dict[str, DataFrame]:
 
     One bounded read of the unique code rows serves all three lookups.
     """
-    unique = dims.where(F.col("code").isNotNull()).groupBy("dimension", "code").agg(F.min("name").alias("name"))
+    unique = _unique_codes(dims)
     local = bounded_local(unique, MAX_CODE_ROWS)
     if local is None:
         return {d: _one_dimension(unique, d) for d in DIMENSIONS}

@@ -245,6 +245,20 @@ def bad_line_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def repair_bad_lines(lines: DataFrame) -> DataFrame:
+    """Typed accounts from the bad lines that only stray white space or quotes damage.
+
+    From both ends of each of the first 25 fields go spaces, tabs and carriage
+    returns, then one pair of enclosing double quotes.  A line that then is good
+    is recovered, with its ``line_id``; all others stay in the quarantine.
+    """
+    trimmed = F.transform(F.slice(F.split("value", ",", N_FIELDS + 1), 1, N_FIELDS), lambda x: F.btrim(x, F.lit(" \t\r")))
+    quoted = lambda x: (F.length(x) > 1) & x.startswith('"') & x.endswith('"')
+    unquoted = F.transform(trimmed, lambda x: F.when(quoted(x), x.substr(F.lit(2), F.length(x) - 2)).otherwise(x))
+    repaired = bad_line_quarantine(lines).withColumn("value", F.concat_ws(",", unquoted))
+    return good_lines(repaired)
+
+
 def strict_ingest_accounts(lines: DataFrame) -> DataFrame:
     """Strict mode: fail on the first bad kept line, otherwise the accounts table.
 

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 
 def time_chunk(ts: Column, unit: str = "hour") -> Column:
@@ -29,34 +30,38 @@ def time_chunk(ts: Column, unit: str = "hour") -> Column:
     return micros - F.pmod(micros, F.lit(width))
 
 
-def with_range_chunks(df: DataFrame, key: str, ts: str, out: str = "_chunk", partitions: int | None = None) -> DataFrame:
-    """Add ``out``: a balanced chunk id that follows the order of ``ts`` within each ``key``.
+def with_range_chunks(df: DataFrame, key: str, by: str, out: str = "_chunk", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: a balanced chunk id that follows the order of ``by`` (a time or number) within each ``key``.
 
     The borders are computed once, from a range partitioning of the two columns,
     and enter the plan as a small table (at most one row per partition).  So a
     row's chunk depends on its own values only, however often and in whatever
-    branch Spark computes it, and rows with equal (key, ``ts``) share a chunk.
-    A key that fills less than a partition is one chunk.
+    branch Spark computes it, and rows with equal (key, ``by``) share a chunk.
+    A key that fills less than a partition is one chunk.  Rows without a key have
+    no common order; their chunks only spread them out.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.unix_micros(F.col(ts)).alias("_us"))
+    place = F.unix_micros(F.col(by)) if isinstance(df.schema[by].dataType, TimestampType) else F.col(by)
+    order = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), place.alias("_place"))
     firsts = (
-        order.repartitionByRange(n, "_key", "_us")
+        order.repartitionByRange(n, "_key", "_place")
         .groupBy(F.spark_partition_id())
-        .agg(F.min(F.struct("_key", "_us")).alias("first"))
+        .agg(F.min(F.struct("_key", "_place")).alias("first"))
         .select("first.*")
-        .where(F.col("_us").isNotNull())
+        .where(F.col("_place").isNotNull())
     )
     borders: dict = {}
     for row in firsts.collect():
-        borders.setdefault(row["_key"], []).append(row["_us"])
-    schema = f"_key {df.schema[key].dataType.simpleString()}, _borders array<bigint>"
+        borders.setdefault(row["_key"], []).append(row["_place"])
+    key_type, place_type = (order.schema[name].dataType.simpleString() for name in ("_key", "_place"))
+    schema = f"_key {key_type}, _borders array<{place_type}>"
     table = spark.createDataFrame(list(borders.items()), schema)
-    passed = F.size(F.filter("_borders", lambda border: border <= F.unix_micros(F.col(ts))))
+    passed = F.size(F.filter("_borders", lambda border: border <= place))
+    spread = F.pmod(F.xxhash64(place), F.lit(n)).cast("int")
     return (
         df.join(F.broadcast(table), F.col(key) == F.col("_key"), "left")
-        .withColumn(out, F.when(F.col("_borders").isNull(), 0).otherwise(passed))
+        .withColumn(out, F.when(F.col(key).isNull(), spread).when(F.col("_borders").isNull(), 0).otherwise(passed))
         .drop("_key", "_borders")
     )
 
@@ -118,3 +123,28 @@ def min_over_later(
         .withColumn(out, F.least(F.col("_later_here"), F.col("_later_chunks")))
         .drop("_later_here", "_later_chunks")
     )
+
+
+def running_max(
+    df: DataFrame, key: str, chunk: str, order: Sequence[str], value: str, out: str, inclusive: bool = True
+) -> DataFrame:
+    """Add ``out`` = max of ``value`` over the rows of the same ``key`` so far in ``order``.
+
+    With ``inclusive`` the row itself and all that tie with it count; otherwise
+    only the rows before it do, and ``order`` must tell all rows apart.
+    """
+    within = Window.partitionBy(key, chunk).orderBy(*order)
+    within = (
+        within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        if inclusive
+        else within.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rows = df.withColumn("_max_here", F.max(value).over(within))
+    per_chunk = df.groupBy(key, chunk).agg(F.max(value).alias("_chunk_max"))
+    earlier_chunks = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    stitched = per_chunk.select(key, chunk, F.max("_chunk_max").over(earlier_chunks).alias("_max_before"))
+    return (
+        rows.join(stitched, [key, chunk], "left")
+        .withColumn(out, F.greatest("_max_here", "_max_before"))
+        .drop("_max_here", "_max_before")
+    )

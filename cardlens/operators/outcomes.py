@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.operators.feed import SNAPSHOT_ORDER, is_valid
 from cardlens.operators.joins import many_to_one_join
+from cardlens.operators.ordered import running_max, with_range_chunks
 
 MODEL_FEATURES = [
     "sex",
@@ -58,6 +60,26 @@ def attach_labels(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def outcome_snapshots(outcomes: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every known outcome with the account snapshot that was current when it was recorded.
+
+    Current then means: among the customer's valid feed rows loaded by that
+    time, the latest by extraction.  Rows loaded later never count, so the
+    pairs hold no knowledge from after the outcome.  Outcomes and snapshots form
+    one timeline per customer, along which the latest snapshot so far is kept.
+    The timeline is cut into balanced chunks, as one customer can hold a large part.
+    """
+    snapshot = F.struct(*SNAPSHOT_ORDER)
+    loads = feed.where(is_valid()).select("cust_id", F.col("loaded_at").alias("at"), snapshot.alias("snapshot"))
+    records = known_outcomes(outcomes).select("cust_id", F.col("recorded_at").alias("at"), "outcome_id", "defaulted")
+    timeline = with_range_chunks(loads.unionByName(records, allowMissingColumns=True), "cust_id", "at")
+    return (
+        running_max(timeline, "cust_id", "_chunk", ["at"], "snapshot", "current")
+        .where(F.col("defaulted").isNotNull())
+        .select("outcome_id", "cust_id", F.col("at").alias("recorded_at"), "defaulted", "current.record_id", "current.extracted_at")
+    )
+
+
 def label_coverage(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row: accounts with a known outcome, with only pending ones, with none,
     and customers with outcomes but no account.

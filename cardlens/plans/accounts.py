@@ -55,6 +55,20 @@ def bad_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.bad_line_quarantine(lines_of(spark, tables_dir))
 
 
+def repair_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts from quarantined lines that only stray white space or quotes damage."""
+    return ingest.repair_bad_lines(lines_of(spark, tables_dir))
+
+
+def add_repaired_lines(spark: SparkSession, tables_dir: str, accounts_path: str) -> None:
+    """Append the recovered lines to the accounts table that :func:`write_accounts` wrote.
+
+    Lines that the table already holds are left out, so a repeated run adds none.
+    """
+    loaded = spark.read.parquet(accounts_path).select("line_id")
+    repair_bad_lines(spark, tables_dir).join(loaded, "line_id", "left_anti").write.mode("append").parquet(accounts_path)
+
+
 def file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: lines, header, junk, good and bad lines."""
     return ingest.file_load_summary(lines_of(spark, tables_dir))

@@ -90,6 +90,25 @@ def classifier_comparison(spark: SparkSession, tables_dir: str, model_dir: str |
     return clf.compare_accuracies(_scored_test_rows(spark, tables_dir, model_dir))
 
 
+def select_default_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Candidates with their cross-validated accuracy; the best is refitted on all training rows and tested once.
+
+    With ``model_dir`` the refitted model is saved there under its candidate's
+    name, and the test accuracy comes from the reloaded model.
+    """
+    train, test = split_input(spark, tables_dir)
+    specs = clf.candidates()
+    found = clf.cross_validate(train, specs)
+    best = max(specs, key=found.get)
+    model = clf.fit_models(train, [best], specs=specs)[best]
+    if model_dir:
+        clf.save_models({best: model}, model_dir)
+        model = clf.load_model(model_dir, best)
+    tested = clf.accuracy(clf.score_test_rows(model, test)).first()["accuracy"]
+    rows = [(name, found[name], name == best, tested if name == best else None) for name in specs]
+    return spark.createDataFrame(rows, "candidate string, cv_accuracy double, selected boolean, test_accuracy double")
+
+
 def tree_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity-based feature importances of the decision tree and random forest."""
     train, _ = split_input(spark, tables_dir)
@@ -111,10 +130,10 @@ def fit_account_scorer(spark: SparkSession, tables_dir: str, model_dir: str | No
     return model
 
 
-def score_accounts(model: PipelineModel, accounts: DataFrame) -> DataFrame:
-    """Default probability and predicted class of every (enriched) account."""
-    rows = accounts.select("cust_id", *[F.col(c).cast("double").alias(f"f_{c}") for c in FEATURE_COLUMNS])
-    return clf.score(model, rows, keep=("cust_id",)).select("cust_id", "p_default", "prediction")
+def score_accounts(model: PipelineModel, accounts: DataFrame, keep: str = "cust_id") -> DataFrame:
+    """Default probability and predicted class of every (enriched) account, under its ``keep`` column."""
+    rows = accounts.select(keep, *[F.col(c).cast("double").alias(f"f_{c}") for c in FEATURE_COLUMNS])
+    return clf.score(model, rows, keep=(keep,)).select(keep, "p_default", "prediction")
 
 
 def score_current_accounts(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -549,6 +549,114 @@ SELECT (SELECT count(*) FROM current_accounts) AS accounts,
     FEED_STEPS,
 )
 
+OUTCOME_SNAPSHOTS = f"""
+WITH pairs AS (
+  SELECT o.outcome_id, o.cust_id, o.recorded_at, o.defaulted, f.record_id, f.extracted_at,
+         row_number() OVER (PARTITION BY o.outcome_id ORDER BY f.extracted_at DESC NULLS LAST, f.loaded_at DESC, f.record_id DESC) AS rn
+  FROM default_outcomes o
+  LEFT JOIN (SELECT * FROM account_feed WHERE {_VALID}) f ON f.cust_id = o.cust_id AND f.loaded_at <= o.recorded_at
+  WHERE o.defaulted IS NOT NULL
+)
+SELECT outcome_id, cust_id, recorded_at, defaulted, record_id, extracted_at FROM pairs WHERE rn = 1
+"""
+
+# ---- monitoring ------------------------------------------------------------
+
+# Every valid feed record once, with features and names, like the current accounts above.
+_SNAPSHOT_STEPS = (
+    FEED_STEPS.replace("FROM current_accounts\n", "FROM valid\n")
+    .replace("SELECT cust_id, limit_bal", "SELECT record_id, extracted_at, cust_id, limit_bal")
+    .replace("cur_", "snap_")
+    .replace("cdims", "sdims")
+    .split("snap_features AS")[1]
+)
+
+MONITOR_FEATURE_DRIFT = _with(
+    """
+SELECT month, feature, CAST(max(n) AS BIGINT) AS n_rows, max(abs(month_share - base_share)) AS drift
+FROM (
+  SELECT c.month, x.feature, c.n,
+         (SELECT count(*) FROM months m WHERE m.month = c.month AND m.feature = x.feature AND m.value <= x.value) / c.n AS month_share,
+         (SELECT count(*) FROM base b WHERE b.feature = x.feature AND b.value <= x.value) / (SELECT count(*) FROM train) AS base_share
+  FROM (SELECT month, count(*) / 8 AS n FROM months GROUP BY month) c,
+       (SELECT DISTINCT feature, value FROM base UNION SELECT DISTINCT feature, value FROM months) x
+)
+GROUP BY month, feature
+""",
+    f"""{_NB_STEPS.rstrip()},
+valid AS (SELECT DISTINCT * FROM account_feed WHERE {_VALID}),
+snap_features AS{_SNAPSHOT_STEPS.rstrip()},
+base AS (
+  UNPIVOT (SELECT CAST(sex AS DOUBLE) AS sex, CAST(education AS DOUBLE) AS education, CAST(marriage AS DOUBLE) AS marriage,
+                  age, avg_pay_dur, avg_bill_amt, avg_pay_amt, per_paid FROM train)
+  ON sex, education, marriage, age, avg_pay_dur, avg_bill_amt, avg_pay_amt, per_paid INTO NAME feature VALUE value
+),
+months AS (
+  UNPIVOT (SELECT CAST(date_trunc('month', extracted_at) AS DATE) AS month, CAST(sex AS DOUBLE) AS sex,
+                  CAST(education AS DOUBLE) AS education, CAST(marriage AS DOUBLE) AS marriage,
+                  age, avg_pay_dur, avg_bill_amt, avg_pay_amt, per_paid FROM snap_enriched)
+  ON sex, education, marriage, age, avg_pay_dur, avg_bill_amt, avg_pay_amt, per_paid INTO NAME feature VALUE value
+)
+""",
+)
+
+_SEX_CODE = "CASE WHEN {0} = 'M' THEN 1 WHEN {0} = 'F' THEN 2 ELSE TRY_CAST(TRY_CAST({0} AS DOUBLE) AS INTEGER) END"
+
+RECONCILE_EXPORTS_WITH_FEED = _with(
+    f"""
+SELECT g.line_id, coalesce(g.cust_id, c.cust_id) AS cust_id, c.record_id,
+       CASE WHEN c.record_id IS NULL THEN 'no_account' WHEN g.line_id IS NULL THEN 'no_line'
+            WHEN g.limit_bal = c.limit_bal AND {_SEX_CODE.format('g.sex')} = {_SEX_CODE.format('c.sex')}
+             AND g.education = c.education AND g.marriage = c.marriage AND g.age = c.age THEN 'equal'
+            ELSE 'different' END AS status,
+       CASE WHEN c.record_id IS NOT NULL AND g.line_id IS NOT NULL THEN list_filter([
+         CASE WHEN g.limit_bal <> c.limit_bal THEN 'limit_bal' END,
+         CASE WHEN {_SEX_CODE.format('g.sex')} <> {_SEX_CODE.format('c.sex')} THEN 'sex' END,
+         CASE WHEN g.education <> c.education THEN 'education' END,
+         CASE WHEN g.marriage <> c.marriage THEN 'marriage' END,
+         CASE WHEN g.age <> c.age THEN 'age' END], lambda x: x IS NOT NULL) END AS differing_fields
+FROM good g FULL OUTER JOIN current_accounts c ON c.cust_id = g.cust_id
+""",
+    ENRICHED_STEPS.rstrip() + "," + FEED_STEPS,
+)
+
+# Good lines among the bad ones, once white space and quotes around their fields are gone.
+REPAIR_BAD_LINES = (
+    "WITH "
+    + ENRICHED_STEPS.split("features AS")[0].strip().rstrip(",").replace("kinds AS", "first_kinds AS", 1).replace("FROM kinds", "FROM first_kinds")
+    .replace("formatted", "first_formatted").replace("good AS", "first_good AS")
+    + """,
+repaired AS (
+  SELECT line_id, file_name, line_no, array_to_string(list_transform(p[1:25],
+           lambda x: regexp_replace(regexp_replace(x, '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g'), '^"((?s:.*))"$', '\\1')), ',') AS value
+  FROM first_kinds WHERE base = 'kept' AND line_id NOT IN (SELECT line_id FROM first_good)
+),
+"""
+    + ENRICHED_STEPS.split("features AS")[0].strip().rstrip(",").replace("FROM account_lines", "FROM repaired")
+    + f"\nSELECT line_id, {', '.join(ACCOUNT_FIELDS)} FROM good"
+)
+
+BACKTEST_DEFAULT_MODEL = _with(
+    f"""
+SELECT month, split, count(*) AS outcomes, CAST(sum(defaulted) AS BIGINT) AS defaults,
+       count(*) FILTER (WHERE s1 > s0) AS predicted_defaults,
+       count(*) FILTER (WHERE (s1 > s0) = (defaulted = 1)) AS correct,
+       count(*) FILTER (WHERE (s1 > s0) = (defaulted = 1)) / count(*) AS accuracy,
+       round(avg(1 / (1 + exp(s0 - s1))), 6) AS mean_p_default
+FROM (
+  SELECT CAST(date_trunc('month', o.recorded_at) AS DATE) AS month, {_SPLIT.replace('cust_id', 'o.cust_id')} AS split, o.defaulted,
+         {', '.join(f"(SELECT log_prior + e.sex * t1 + e.education * t2 + e.marriage * t3 + e.age * t4 + e.avg_pay_dur * t5 + e.avg_bill_amt * t6 + e.avg_pay_amt * t7 + e.per_paid * t8 FROM model WHERE label = {c}) AS s{c}" for c in (0, 1))}
+  FROM outcomes_then o JOIN snap_enriched e ON e.record_id = o.record_id
+)
+GROUP BY month, split
+""",
+    f"""{_NB_STEPS.rstrip()},
+valid AS (SELECT DISTINCT * FROM account_feed WHERE {_VALID}),
+snap_features AS{_SNAPSHOT_STEPS.rstrip()},
+outcomes_then AS ({OUTCOME_SNAPSHOTS})
+""",
+)
+
 # Query name -> reference SQL, for every job whose output SQL can state exactly.
 ORACLES = {
     "scan_lines": SCAN_LINES,
@@ -597,4 +705,9 @@ ORACLES = {
     "outcome_corrections": OUTCOME_CORRECTIONS,
     "attach_labels": ATTACH_LABELS,
     "label_coverage": LABEL_COVERAGE,
+    "outcome_snapshots": OUTCOME_SNAPSHOTS,
+    "monitor_feature_drift": MONITOR_FEATURE_DRIFT,
+    "reconcile_exports_with_feed": RECONCILE_EXPORTS_WITH_FEED,
+    "repair_bad_lines": REPAIR_BAD_LINES,
+    "backtest_default_model": BACKTEST_DEFAULT_MODEL,
 }

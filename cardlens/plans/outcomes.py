@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators import outcomes as oc
-from cardlens.plans.feed import current_accounts, enrich_current_accounts
+from cardlens.plans.feed import current_accounts, enrich_current_accounts, feed_of
 from cardlens.sources.tables import read_table
 
 
@@ -23,6 +23,11 @@ def attach_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return oc.attach_labels(enrich_current_accounts(spark, tables_dir), outcomes_of(spark, tables_dir))
 
 
+def outcome_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known outcomes with the account snapshot that was current when they were recorded."""
+    return oc.outcome_snapshots(outcomes_of(spark, tables_dir), feed_of(spark, tables_dir))
+
+
 def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many current accounts have known, only pending, or no outcomes."""
     return oc.label_coverage(current_accounts(spark, tables_dir), outcomes_of(spark, tables_dir))

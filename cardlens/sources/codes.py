@@ -20,9 +20,9 @@ def json_dimensions(code_records: DataFrame) -> DataFrame:
 
     Each record is a JSON object such as ``{'eduId': '4.0', 'eduName': 'Others'}``
     (single quotes allowed, spacing free).  Only the id and name fields of the
-    record's own dimension are read, so a record filed under the wrong
-    dimension yields a null code and decodes nothing.  The id holds decimal
-    text and becomes an integer code.
+    record's own dimension are read, each for itself: a field that the record
+    lacks gives null.  So a record filed under the wrong dimension keeps its
+    row and decodes nothing.  The id holds decimal text and becomes an integer code.
     """
     fields = F.from_json(F.col("record"), "map<string,string>", {"allowSingleQuotes": "true"})
     dimension = F.col("dimension")
@@ -33,8 +33,4 @@ def json_dimensions(code_records: DataFrame) -> DataFrame:
         id_text = F.when(cond, id_value) if id_text is None else id_text.when(cond, id_value)
         name = F.when(cond, name_value) if name is None else name.when(cond, name_value)
     code = whole_to_int(decimal_to_double(F.trim(id_text)))
-    return code_records.select(
-        "dimension",
-        F.when(name.isNotNull(), code).alias("code"),
-        F.when(code.isNotNull(), name).alias("name"),
-    )
+    return code_records.select("dimension", code.alias("code"), name.alias("name"))

@@ -152,3 +152,11 @@ def test_latest_outcome_keeps_a_far_future_instant(spark):
 def test_resent_records_tell_differing_copies(spark):
     feed = spark.createDataFrame([(1, 5, None), (1, None, 5), (2, 5, 5), (2, 5, 5), (3, 1, 1)], "record_id long, a int, b int")
     assert {tuple(r) for r in resent_records(feed).collect()} == {(1, 2, False), (2, 2, True)}
+
+
+def test_rows_without_a_customer_are_spread_over_chunks(spark):
+    from cardlens.operators.ordered import with_range_chunks
+
+    rows = [(None, BASE + dt.timedelta(hours=i)) for i in range(200)]
+    chunks = with_range_chunks(spark.createDataFrame(rows, "cust_id long, at timestamp"), "cust_id", "at", partitions=8)
+    assert 0 < max(r["count"] for r in chunks.groupBy("_chunk").count().collect()) < 60

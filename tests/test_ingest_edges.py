@@ -131,3 +131,42 @@ def test_raw_export_text_files_ingest_like_the_lines_table(spark, scratch):
     assert lines.select("line_id").distinct().count() == lines.count()
     got = sorted(r.cust_id for r in ingest.ingest_accounts(lines).collect())
     assert got == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_a_record_that_lacks_a_field_keeps_the_other(spark):
+    from cardlens.operators.decode import dimension_table
+    from cardlens.sources.codes import json_dimensions
+
+    records = [
+        ("sex", "{'sexId': '3.0'}"),
+        ("sex", "{'sexName': 'Unknown'}"),
+        ("sex", "{'sexId': '1.0', 'sexName': 'Male'}"),
+        ("sex", "{'eduId': '1.0', 'eduName': 'Graduate'}"),
+    ]
+    dims = json_dimensions(spark.createDataFrame(records, "dimension string, record string"))
+    assert [(r.code, r.name) for r in dims.collect()] == [(3, None), (None, "Unknown"), (1, "Male"), (None, None)]
+    # Only a record with both decodes anything.
+    assert [tuple(r) for r in dimension_table(dims, "sex").collect()] == [(1, "Male")]
+
+
+def test_stray_blanks_and_quotes_are_repaired(spark):
+    from cardlens.operators.ingest import repair_bad_lines
+
+    good = ["7", "100", "M", "1", "1", "30"] + ["0"] * 18 + ["1"]
+
+    def line(**changes):
+        return ",".join(changes.get(f"f{i}", field) for i, field in enumerate(good))
+
+    values = {
+        1: line(f0=' "7"', f2='"F"\t', f24="1\r"),
+        2: line(f1='"1e2"') + ',more,"',
+        3: line(),  # good already
+        4: line(f2='""M""'),
+        5: line(f2=' "m" '),
+        6: line(f2='" M"'),
+        7: ",".join(good[:24]) + " ",
+        8: line(f1='"'),
+    }
+    rows = [(i, "f", i, v) for i, v in values.items()]
+    found = repair_bad_lines(spark.createDataFrame(rows, "line_id long, file_name string, line_no int, value string")).collect()
+    assert {(r.line_id, r.cust_id, r.limit_bal, r.sex, r.defaulted) for r in found} == {(1, 7, 100.0, "F", 1), (2, 7, 100.0, "M", 1)}

@@ -150,3 +150,35 @@ def test_cost_for_four_matches_the_fitted_centers(spark, tables):
     rows = segments.standardize(spark, tables).collect()
     cost = sum(min(math.dist([r[c] for c in seg.Z_COLUMNS], m) ** 2 for m in centers.values()) for r in rows)
     assert costs[4] == pytest.approx(cost, rel=1e-9)
+
+
+def test_saved_comparison_models_reload_to_the_same_predictions(spark, tables, scratch):
+    reported = {r.model: r.accuracy for r in models.classifier_comparison(spark, tables, model_dir=f"{scratch}/models").collect()}
+    train, test = models.split_input(spark, tables)
+    fitted = clf.fit_models(train)
+    for name in clf.MODEL_NAMES:
+        reloaded = clf.score_test_rows(clf.load_model(f"{scratch}/models", name), test)
+        assert sorted(reloaded.collect()) == sorted(clf.score_test_rows(fitted[name], test).collect())
+        assert clf.accuracy(reloaded).first().accuracy == reported[name]
+
+
+def test_selected_model_has_the_best_cross_validated_accuracy(spark, scratch):
+    small = data_dir("sf0.001")
+    rows = models.select_default_model(spark, small, model_dir=scratch).collect()
+    assert [r.candidate for r in rows] == list(clf.candidates())
+    best = max(rows, key=lambda r: r.cv_accuracy)  # the first of equals
+    assert [r.candidate for r in rows if r.selected] == [best.candidate]
+    assert all((r.test_accuracy is None) == (not r.selected) for r in rows)
+    train, test = models.split_input(spark, small)
+    model = clf.fit_models(train, [best.candidate], specs=clf.candidates())[best.candidate]
+    fresh = clf.score_test_rows(model, test)
+    assert clf.accuracy(fresh).first().accuracy == best.test_accuracy
+    assert sorted(clf.score_test_rows(clf.load_model(scratch, best.candidate), test).collect()) == sorted(fresh.collect())
+
+
+def test_cross_validation_leaves_each_customer_out_once(spark):
+    # Made up: the label follows from one feature, so each left-out row is predicted right.
+    rows = [(i, i % 40, i % 40 % 2, *[1.0] * 7, float(i % 40 % 2 * 100)) for i in range(400)]
+    train = spark.createDataFrame(rows, "line_id long, cust_id long, label int, " + ", ".join(f"{c} double" for c in clf.FEATURE_INPUTS))
+    specs = {name: clf.candidates()[name] for name in ("decision_tree_4", "naive_bayes")}
+    assert clf.cross_validate(train, specs) == {"decision_tree_4": 1.0, "naive_bayes": 1.0}

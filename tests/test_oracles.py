@@ -6,11 +6,11 @@ import pytest
 from compare import duck, mismatches
 from conftest import data_dir
 
-from cardlens.plans import accounts, feed, models, outcomes, reports, segments
+from cardlens.plans import accounts, feed, models, monitoring, outcomes, reports, segments
 from cardlens.plans.oracle_sql import ORACLES
 
 JOBS = {}
-for module in (accounts, feed, models, outcomes, reports, segments):
+for module in (accounts, feed, models, monitoring, outcomes, reports, segments):
     for name in ORACLES:
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)

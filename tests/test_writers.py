@@ -53,3 +53,25 @@ def test_report_enriched_and_score_writers(spark, scratch):
     scores = spark.read.parquet(f"{scratch}/scores")
     assert scores.count() == scores.select("cust_id").distinct().count()
     assert sorted(scores.collect()) == sorted(models.score_current_accounts(spark, tables).select(*scores.columns).collect())
+
+
+def test_repaired_lines_are_added_once(spark, scratch):
+    tables = data_dir("odd")
+    accounts.write_accounts(spark, tables, f"{scratch}/accounts", f"{scratch}/bad")
+    before = spark.read.parquet(f"{scratch}/accounts").count()
+    repaired = accounts.repair_bad_lines(spark, tables).count()
+    for _ in range(2):
+        accounts.add_repaired_lines(spark, tables, f"{scratch}/accounts")
+        table = spark.read.parquet(f"{scratch}/accounts")
+        assert table.count() == table.select("line_id").distinct().count() == before + repaired
+    assert repaired > 0
+
+
+def test_prepared_accounts_can_be_read_by_name_in_sql(spark):
+    from cardlens.operators.reports import default_rate
+    from cardlens.operators.sql import default_rate_sql
+
+    prepared = accounts.prepare_enriched_accounts(spark, data_dir("sf0.001"))
+    assert sorted(spark.sql("SELECT * FROM enriched_accounts").collect()) == sorted(prepared.collect())
+    by = ["marriage_name", "edu_name"]
+    assert default_rate_sql(spark, "enriched_accounts", by).collect() == default_rate(prepared, by, ordered=True).collect()
