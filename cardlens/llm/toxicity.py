@@ -13,6 +13,7 @@ that looks worst so far, fits the machine, and chooses anew.
 
 import math
 import re
+import uuid
 from array import array
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
@@ -276,13 +277,24 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     return ToxicityModel(*rows[0]) if rows else None
 
 
+#: The model that this process used last, by its key.  A worker's next task goes on with its word scores.
+LAST_MODEL: dict[str, ToxicityModel] = {}
+
+
+def remembered_model(key: str, parts: tuple) -> ToxicityModel:
+    if key not in LAST_MODEL:
+        LAST_MODEL.clear()
+        LAST_MODEL[key] = ToxicityModel(*parts)
+    return LAST_MODEL[key]
+
+
 def scorer(spark: SparkSession, model: ToxicityModel | None) -> Callable[[Column], Column]:
     """Makes a score column from a text column.  Null texts score as empty ones, and all texts 0 without a model."""
-    shared = spark.sparkContext.broadcast(model and model.parts)
+    shared, key = spark.sparkContext.broadcast(model and model.parts), uuid.uuid4().hex
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        probability = ToxicityModel(*shared.value).probability if shared.value else lambda text: 0.0
+        probability = remembered_model(key, shared.value).probability if shared.value else lambda text: 0.0
         for batch in texts:
             yield pd.Series([probability(text or "") for text in batch], dtype="float64")
 
