@@ -41,14 +41,15 @@ SENTENCE_WORDS = 20
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 MARKS = re.compile(r"[^\w\s]+|_+")
 
-#: Bounds of the training sample: texts of each label, characters of each text, landmark words.
+#: Bounds of the training sample, whose texts are read whole: texts of each label, landmark words.
 TRAINING_TEXTS = 1_500
-TRAINING_CHARACTERS = 20_000
 LANDMARKS = 120
 #: Rounds of choosing the worst sentences and fitting.
 ROUNDS = 5
 REGULARIZATION = 1e-5
 FIT_ROWS = 8_192
+#: Directions among the landmarks with less than this part of the largest variance don't count.
+LEAST_VARIANCE = 1e-3
 
 
 def triples(word: str) -> dict[str, float]:
@@ -159,6 +160,22 @@ def choose_landmarks(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
     return list(dict.fromkeys(typical + [w for w, _ in frequent[: LANDMARKS - len(typical)]]))
 
 
+def whitening(landmarks: Landmarks) -> np.ndarray:
+    """The inverse square root of the similarities among the landmarks.
+
+    Nystroem's method multiplies similarities to the landmarks by it, so that inner
+    products of the results stand for the kernel.  Directions in which
+    landmarks hardly differ are left out.
+    """
+    among = np.zeros((len(landmarks.words), len(landmarks.words)))
+    for row, word in enumerate(landmarks.words):
+        for column, value in landmarks.similarities(word).items():
+            among[row, column] = value
+    values, vectors = np.linalg.eigh((among + among.T) / 2)
+    kept = values > LEAST_VARIANCE * values.max(initial=0)
+    return vectors[:, kept] / np.sqrt(values[kept]) @ vectors[:, kept].T
+
+
 def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """A linear machine with squared hinge loss by Newton steps; the last column of ``x`` is constant."""
     w = np.zeros(x.shape[1])
@@ -212,6 +229,9 @@ def train(texts: list[tuple[str, int]], toxic_share: float | None = None) -> Tox
     y = labels[owner] * 2.0 - 1
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     score = x[:, : LANDMARKS // 2].sum(axis=1)  # first choice: most like the words typical of toxic texts
+    to_kernel = whitening(landmarks)
+    for at in range(0, len(x), FIT_ROWS):
+        x[at : at + FIT_ROWS, :-1] = x[at : at + FIT_ROWS, :-1] @ to_kernel
     for _ in range(ROUNDS):
         worst = np.zeros(len(y), dtype=bool)
         for begin, end in zip(starts, [*starts[1:], len(y)]):
@@ -223,7 +243,7 @@ def train(texts: list[tuple[str, int]], toxic_share: float | None = None) -> Tox
     highest = np.maximum.reduceat(score, starts) - w[-1]
     share = toxic_share if toxic_share is not None else float(labels.mean())
     slope, middle = fit_curve(highest, labels, np.where(labels == 1, share / labels.sum(), (1 - share) / (1 - labels).sum()))
-    return ToxicityModel(landmarks.words, w[:-1].tolist(), slope, middle)
+    return ToxicityModel(landmarks.words, (to_kernel @ w[:-1]).tolist(), slope, middle)
 
 
 def fit_curve(score: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -254,7 +274,7 @@ def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         usable.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
         for label in (0, 1)
     ]
-    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     return texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
 
 
