@@ -12,6 +12,7 @@ Everything runs as SQL expressions, the trained trees included.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -51,34 +52,48 @@ CONTEXT_CHARACTERS = 24
 TRAINING_DOCUMENTS = 20_000
 TREES = 8
 TREE_DEPTH = 3
-#: The threshold is the lowest score from which on this share of held-out examples is right.
+#: A kind's threshold is the lowest score from which on this share of its held-out examples is right.
 PRECISION = 0.98
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """At each place of an array, ``combine`` over the values up to it; ``combine`` must skip nulls.
+
+    Each pass combines every value with the one 1, 2, 4, ... places before, so
+    the work grows by little more than the array's length.
+    """
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1.0)).cast("int"))
+    return F.aggregate(
+        passes, values, lambda done, k: F.transform(done, lambda x, i: combine(x, F.get(done, i - F.call_function("shiftleft", F.lit(1), k))))
+    )
+
+
 def found(text: Column, kind: str, pattern: str) -> Column:
     """All matches as structs of kind, start, end (exclusive, in characters), value and the words before."""
     parts = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.expr(
-        "struct(0 AS at, array() :: array<struct<kind: string, start: int, end: int, value: string, before: string>> AS spans)"
-    )
+    pairs = F.filter(F.arrays_zip(parts.alias("part"), matches.alias("value")), lambda x: x["value"].isNotNull())
+
+    def placed(pairs: Column) -> Column:
+        sizes = F.transform(pairs, lambda x: F.length(x["part"]) + F.length(x["value"]))
+        ends = let(sizes, lambda n: running(n, lambda a, b: a + F.coalesce(b, F.lit(0))))
+        return let(ends, lambda end: F.transform(pairs, lambda x, i: span(x, F.get(end, i))))
 
-    def step(so_far: Column, x: Column) -> Column:
-        start = so_far["at"] + F.length(x["part"])
-        end = start + F.length(x["value"])
-        span = F.struct(
+    def span(x: Column, end: Column) -> Column:
+        return F.struct(
             F.lit(kind).alias("kind"),
-            start.alias("start"),
+            (end - F.length(x["value"])).alias("start"),
             end.alias("end"),
             x["value"].alias("value"),
             F.right(x["part"], F.lit(CONTEXT_CHARACTERS)).alias("before"),
         )
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.filter(
-        F.arrays_zip(parts.alias("part"), matches.alias("value")), lambda x: x["value"].isNotNull()
-    )
-    return F.aggregate(pairs, empty, step, lambda x: x["spans"])
+    return let(pairs, placed)
 
 
 def digits(value: Column) -> Column:
@@ -188,8 +203,18 @@ def tree_value(node, x: Column) -> Column:
     return F.when(x[split.featureIndex()] <= split.threshold(), low).otherwise(high)
 
 
+def calibrated(rows: list) -> float:
+    """The lowest score from which on :data:`PRECISION` of the examples are right; ``rows`` count them by falling score."""
+    threshold, right, total = float("inf"), 0.0, 0
+    for row in rows:
+        right, total = right + row["right"], total + row["n"]
+        if right >= PRECISION * total:
+            threshold = row["score"] - 1e-6
+    return threshold
+
+
 def fit_scorer(docs: DataFrame):
-    """A function from a feature array to a score column, and its threshold; None without examples of both labels."""
+    """Functions from a feature array to a score column and to its kind's threshold; None without examples of both labels."""
     examples = training_examples(docs).persist()
     try:
         if examples.where("part > 1").select("label").distinct().count() < 2:
@@ -202,19 +227,45 @@ def fit_scorer(docs: DataFrame):
         def score(x: Column) -> Column:
             return reduce(lambda a, b: a + b, [tree_value(root, x) * weight for root, weight in parts])
 
-        held_out = examples.where("part <= 1").select(F.round(score(F.col("x")), 6).alias("score"), "label")
-        by_score = held_out.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
-        threshold, right, total = float("inf"), 0.0, 0
-        # The trees have few leaves, so few different scores.
-        for row in sorted(by_score.collect(), key=lambda r: -r["score"]):
-            right, total = right + row["right"], total + row["n"]
-            if right >= PRECISION * total:
-                threshold = row["score"] - 1e-6
+        held_out = examples.where("part <= 1").select(F.get("x", 0).alias("kind"), F.round(score(F.col("x")), 6).alias("score"), "label")
+        by_score = held_out.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+        rows = sorted(by_score.collect(), key=lambda r: -r["score"])  # the trees have few leaves, so few different scores
+        limits = {kind: calibrated([r for r in rows if r["kind"] == kind] or rows) for kind in range(len(KINDS))}
+
+        def threshold(x: Column) -> Column:
+            return reduce(lambda c, kind: c.when(x[0] == kind, limits[kind]), limits, F.when(F.lit(False), 0.0))
+
         return score, threshold
     finally:
         examples.unpersist()
 
 
+def apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``, in order of their start.
+
+    Among all spans by start, one overlaps another of which the start is not
+    larger if the furthest end so far lies beyond its own start, and a later one if
+    the next start lies before its end.
+    """
+    def marked(of: Column, blocks: bool) -> Column:
+        return F.transform(of, lambda s: F.struct(s["start"].alias("start"), F.lit(blocks).alias("blocks"), s["end"].alias("end"), s.alias("span")))
+
+    def clear(every: Column) -> Column:
+        ends = let(F.transform(every, lambda s: F.when(s["blocks"], s["end"])), lambda x: running(x, F.greatest))
+        starts = F.reverse(F.transform(every, lambda s: F.when(s["blocks"], s["start"])))
+        starts = F.reverse(let(starts, lambda x: running(x, F.least)))
+        alone = lambda s, i, bounds: (
+            ~s["blocks"]
+            & (F.coalesce(F.get(bounds["ends"], i), F.lit(0)) <= s["start"])
+            & (F.coalesce(F.get(bounds["starts"], i), s["end"]) >= s["end"])
+        )
+        bounds = F.struct(ends.alias("ends"), starts.alias("starts"))
+        return let(bounds, lambda b: F.filter(every, lambda s, i: alone(s, i, b)))
+
+    sorted_spans = F.array_sort(F.concat(marked(spans, False), marked(others, True)))
+    return F.when(F.size(others) == 0, spans).otherwise(F.transform(let(sorted_spans, clear), lambda s: s["span"]))
+
+
 def overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
@@ -232,12 +283,9 @@ def personal_spans(docs: DataFrame, examples: DataFrame) -> DataFrame:
     if scorer is None:
         return out.withColumn("added", F.slice("strict", 1, 0))
     score, threshold = scorer
-    proposed = F.filter(
-        F.concat(*[found(text, kind, LOOSE[kind]) for kind in KINDS]),
-        lambda c: ~F.exists("strict", lambda s: overlap(c, s)),
-    )
-    scored = F.transform(F.transform(proposed, lambda c: F.struct(c.alias("span"), features(c).alias("x"))), lambda c: F.struct(score(c["x"]).alias("score"), c["span"].alias("span")))
-    accepted = F.filter(scored, lambda c: c["score"] >= threshold)
+    proposed = let(F.concat(*[found(text, kind, LOOSE[kind]) for kind in KINDS]), lambda spans: F.when(F.size(spans) == 0, spans).otherwise(apart(spans, F.col("strict"))))
+    scored = F.transform(F.transform(proposed, lambda c: F.struct(c.alias("span"), features(c).alias("x"))), lambda c: F.struct(score(c["x"]).alias("score"), c["span"].alias("span"), threshold(c["x"]).alias("least")))
+    accepted = F.filter(scored, lambda c: c["score"] >= c["least"])
     best = F.filter(
         F.col("accepted"),
         lambda c: ~F.exists("accepted", lambda o: overlap(c["span"], o["span"]) & (o > c)),

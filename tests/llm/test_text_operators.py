@@ -314,6 +314,34 @@ def test_loose_addresses_and_phone_numbers_are_masked(spark):
     assert [rows[i]["text"] for i in range(9)] == [f"contact: {t} today" for t in tags + plain]
 
 
+def test_a_long_table_of_numbers_is_searched(spark):
+    """A made-up text of over a megabyte, half plain numbers and half addresses; the work must not grow with their square."""
+    draw = random.Random(9)
+    parts = [str(draw.randrange(10**6, 10**9)) if i % 2 else f"10.{draw.randrange(256)}.7.{i % 256}" for i in range(100_000)]
+    text = " ".join(parts)
+    examples = spark.createDataFrame([(1, "no examples")], "doc_id long, text string")
+    found = personal_data.personal_spans(spark.createDataFrame([(1, text)], "doc_id long, text string"), examples)
+    spans = found.selectExpr("inline(filter(strict, s -> s.kind = 'ip'))").select("start", "end").collect()
+    assert [(r.start, r.end) for r in spans] == [m.span() for m in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", text)]
+
+
+def test_spans_apart_from_others(spark):
+    from pyspark.sql import functions as F
+
+    draw = random.Random(10)
+
+    def spans():
+        """Spans that do not overlap each other, made up."""
+        borders = sorted(draw.sample(range(60), 2 * draw.randrange(8)))
+        return [(a, b) for a, b in zip(borders[::2], borders[1::2])]
+
+    rows = [(spans() + spans(), spans()) for _ in range(200)]
+    schema = "a array<struct<start: int, end: int>>, b array<struct<start: int, end: int>>"
+    found = spark.createDataFrame(rows, schema).select("a", "b", personal_data.apart(F.col("a"), F.col("b")).alias("c")).collect()
+    for r in found:
+        assert sorted(r.c) == sorted(x for x in r.a if not any(x.start < y.end and y.start < x.end for y in r.b))
+
+
 def test_redaction_replaces_spans(spark):
     texts = ["mail a@b.org now", None, "nothing", "😀 10.1.2.3, +1 (499) 555-6503."]
     df = personal_data.redact(table(spark, texts))
