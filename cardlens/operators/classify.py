@@ -221,6 +221,26 @@ def confusion_matrix(scored_by_model: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def errors_by_group(scored_by_model: Mapping[str, DataFrame], groups: DataFrame) -> DataFrame:
+    """Per model and group of test rows, how often safe rows are flagged and defaulters missed.
+
+    ``groups`` has one row per ``line_id`` and a text column per attribute, whose
+    values are the groups.  A rate is null where a group has no rows of that kind.
+    """
+    attributes = [c for c in groups.columns if c != "line_id"]
+    scored = [df.select(F.lit(name).alias("model"), "line_id", "defaulted", "prediction") for name, df in scored_by_model.items()]
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("group_name")) for c in attributes]))
+    rows = reduce(DataFrame.unionByName, scored).join(groups, "line_id").select("model", "defaulted", "prediction", pairs.alias("group"))
+    flagged, safe = F.col("prediction") == 1, F.col("defaulted") == 0
+    return rows.groupBy("model", "group.attribute", "group.group_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("defaulted").cast("long").alias("defaults"),
+        F.sum("prediction").cast("long").alias("predicted_defaults"),
+        F.avg(F.when(safe, flagged.cast("double"))).alias("false_alarm_rate"),
+        F.avg(F.when(~safe, (~flagged).cast("double"))).alias("miss_rate"),
+    )
+
+
 def compare_accuracies(scored_by_model: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model: ``accuracy`` on the test rows and ``test_rows``."""
     parts = [

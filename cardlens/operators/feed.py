@@ -8,14 +8,14 @@ or 1, and ``sex`` is 'M', 'F' or a whole ASCII number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.features import is_valid_sex_token, sex_code
 from cardlens.operators.joins import many_to_one_join
 from cardlens.operators.ordered import min_over_later, next_in_group, time_chunk, with_range_chunks
 from cardlens.operators.reports import top_ranked
-from cardlens.schema import ACCOUNT_FIELDS
+from cardlens.schema import ACCOUNT_FIELDS, PAY_DELAY_COLUMNS
 
 # Snapshot order: later extraction wins, then later load, then larger record id.
 SNAPSHOT_ORDER = ["extracted_at", "loaded_at", "record_id"]
@@ -312,3 +312,17 @@ def merged_customer_estimate(sketches: DataFrame) -> DataFrame:
     return sketches.agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("customers_approx")
     )
+
+
+def payment_delay_transitions(accounts: DataFrame) -> DataFrame:
+    """How payment delays move from one month to the next: ``from_delay, to_delay, steps, share``.
+
+    Each account gives one step per pair of neighbouring months; ``share`` is a
+    step's part of all steps with the same ``from_delay``.
+    """
+    pairs = F.array(
+        *[F.struct(F.col(a).alias("from_delay"), F.col(b).alias("to_delay")) for a, b in zip(PAY_DELAY_COLUMNS, PAY_DELAY_COLUMNS[1:])]
+    )
+    counts = accounts.select(F.inline(pairs)).groupBy("from_delay", "to_delay").agg(F.count(F.lit(1)).alias("steps"))
+    of_same_start = F.sum("steps").over(Window.partitionBy("from_delay"))
+    return counts.select("from_delay", "to_delay", "steps", (F.col("steps") / of_same_start).alias("share"))

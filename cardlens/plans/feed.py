@@ -40,6 +40,11 @@ def current_default_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.default_rate_reports(enrich_current_accounts(spark, tables_dir))
 
 
+def payment_delay_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How payment delays roll from one month to the next over current accounts."""
+    return fd.payment_delay_transitions(current_accounts(spark, tables_dir))
+
+
 def write_current_default_rates(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the current reports table, replacing the previous run's."""
     current_default_rates(spark, tables_dir).write.mode("overwrite").parquet(path)

@@ -82,6 +82,18 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.confusion_matrix(_scored_test_rows(spark, tables_dir))
 
 
+def classifier_error_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wrong predictions of the three models per sex, education, marriage and age group, to audit unequal treatment."""
+    groups = enriched_accounts(spark, tables_dir).select(
+        "line_id",
+        F.col("sex_name").alias("sex"),
+        F.col("edu_name").alias("education"),
+        F.col("marriage_name").alias("marriage"),
+        F.col("age").cast("long").cast("string").alias("age"),
+    )
+    return clf.errors_by_group(_scored_test_rows(spark, tables_dir), groups)
+
+
 def classifier_comparison(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Test accuracy of the tree, forest and naive Bayes fitted on one split.
 

@@ -443,6 +443,16 @@ CURRENT_ACCOUNTS = _with("SELECT * FROM current_accounts", FEED_STEPS)
 ENRICH_CURRENT_ACCOUNTS = _with("SELECT * FROM cur_enriched", FEED_STEPS)
 CURRENT_DEFAULT_RATES = _with(_REPORT_BODY.format(src="cur_enriched"), FEED_STEPS)
 
+PAYMENT_DELAY_TRANSITIONS = _with(
+    f"""
+, steps AS ({' UNION ALL '.join(f'SELECT pay_{i} AS from_delay, pay_{i + 1} AS to_delay FROM current_accounts' for i in range(1, 6))})
+SELECT from_delay, to_delay, count(*) AS steps,
+       count(*) / (SELECT count(*) FROM steps a WHERE a.from_delay = s.from_delay) AS share
+FROM steps s GROUP BY from_delay, to_delay
+""",
+    FEED_STEPS,
+)
+
 FEATURE_SUMMARY = _with(
     " UNION ALL ".join(
         f"SELECT '{c}' AS feature, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
@@ -694,6 +704,7 @@ ORACLES = {
     "current_accounts": CURRENT_ACCOUNTS,
     "enrich_current_accounts": ENRICH_CURRENT_ACCOUNTS,
     "current_default_rates": CURRENT_DEFAULT_RATES,
+    "payment_delay_transitions": PAYMENT_DELAY_TRANSITIONS,
     "feature_summary": FEATURE_SUMMARY,
     "sex_token_audit": SEX_TOKEN_AUDIT,
     "feed_batch_summary": FEED_BATCH_SUMMARY,

@@ -182,3 +182,24 @@ def test_cross_validation_leaves_each_customer_out_once(spark):
     train = spark.createDataFrame(rows, "line_id long, cust_id long, label int, " + ", ".join(f"{c} double" for c in clf.FEATURE_INPUTS))
     specs = {name: clf.candidates()[name] for name in ("decision_tree_4", "naive_bayes")}
     assert clf.cross_validate(train, specs) == {"decision_tree_4": 1.0, "naive_bayes": 1.0}
+
+
+def test_errors_by_group_add_up(spark):
+    # Made up: two groups of test rows with known mistakes.
+    scored = spark.createDataFrame(
+        [(1, 0, 0), (2, 0, 1), (3, 1, 0), (4, 1, 1), (5, 1, 0), (6, 1, 1)], "line_id long, defaulted int, prediction int"
+    )
+    groups = spark.createDataFrame([(i, "a" if i < 5 else "b") for i in range(1, 9)], "line_id long, team string")
+    found = {(r.model, r.group_name): tuple(r)[3:] for r in clf.errors_by_group({"x": scored, "y": scored}, groups).collect()}
+    assert found == {(m, g): v for m in "xy" for g, v in {"a": (4, 2, 2, 0.5, 0.5), "b": (2, 2, 1, None, 0.5)}.items()}
+
+
+def test_group_errors_agree_with_the_confusion_matrix(spark):
+    small = data_dir("sf0.001")
+    rows = models.classifier_error_by_group(spark, small).collect()
+    matrix = models.confusion_matrix(spark, small).collect()
+    for name in clf.MODEL_NAMES:
+        wanted = [sum(r.rows for r in matrix if r.model == name and (c is None or r[c] == 1)) for c in (None, "label", "prediction")]
+        for attribute in ("sex", "education", "marriage", "age"):
+            groups = [r for r in rows if (r.model, r.attribute) == (name, attribute)]
+            assert [sum(r[c] for r in groups) for c in ("n_rows", "defaults", "predicted_defaults")] == wanted
