@@ -142,6 +142,15 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("line_id
     )
 
 
+def log_odds(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus ``log_odds``, the naive Bayes score of class 1 less that of class 0.
+
+    Its probabilities are 0 or 1 for most rows; the scores still tell these apart.
+    """
+    scores = vector_to_array(F.col("rawPrediction"))
+    return model.transform(rows).select(*keep, (F.get(scores, 1) - F.get(scores, 0)).alias("log_odds"))
+
+
 def score_test_rows(model: PipelineModel, test: DataFrame) -> DataFrame:
     """Test rows with ``defaulted`` (the label), ``prediction`` and ``p_default``."""
     return score(model, test, keep=("line_id", "cust_id", F.col("label").alias("defaulted")))

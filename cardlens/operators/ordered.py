@@ -148,3 +148,56 @@ def running_max(
         .withColumn(out, F.greatest("_max_here", "_max_before"))
         .drop("_max_here", "_max_before")
     )
+
+
+def nearest_known(df: DataFrame, key: str, chunk: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Replace each column of ``values`` by its nearest non-null value on another row of the same ``key``.
+
+    That is the value of the last earlier row in ``order`` that has one, else of the
+    first later row.  ``order`` must tell all rows apart.  Where a row itself has the
+    first value of its key, it gets that value.
+    """
+    before = Window.unboundedPreceding, -1
+    within = Window.partitionBy(key, chunk).orderBy(*order).rowsBetween(*before)
+    rows = df.withColumns({f"_here_{c}": F.last(c, ignorenulls=True).over(within) for c in values})
+
+    # Without an earlier value, the first one of the whole key is the nearest later one.
+    ends = [
+        find(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("_value"))))["_value"].alias(f"_{end}_{c}")
+        for c in values
+        for end, find in (("first", F.min), ("last", F.max))
+    ]
+    chunks = Window.partitionBy(key).orderBy(chunk)
+    earlier, everywhere = chunks.rowsBetween(*before), chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def in_other_chunks(name: str) -> Column:
+        last, first = F.last(f"_last_{name}", ignorenulls=True), F.first(f"_first_{name}", ignorenulls=True)
+        return F.coalesce(last.over(earlier), first.over(everywhere)).alias(f"_other_{name}")
+
+    stitched = df.groupBy(key, chunk).agg(*ends).select(key, chunk, *[in_other_chunks(c) for c in values])
+    return (
+        rows.join(stitched, [key, chunk])
+        .withColumns({c: F.coalesce(f"_here_{c}", f"_other_{c}") for c in values})
+        .drop(*[f"_{part}_{c}" for part in ("here", "other") for c in values])
+    )
+
+
+def sums_before(df: DataFrame, key: str, chunk: str, by: str, values: Sequence[str]) -> DataFrame:
+    """Add ``<value>_before`` = sum of each of ``values`` over the rows of the same ``key`` with a smaller ``by``.
+
+    ``by`` must tell the rows of a key apart.
+    """
+    before = Window.unboundedPreceding, -1
+    within = Window.partitionBy(key, chunk).orderBy(by).rowsBetween(*before)
+    earlier_chunks = Window.partitionBy(key).orderBy(chunk).rowsBetween(*before)
+    totals = df.groupBy(key, chunk).agg(*[F.sum(c).alias(f"_sum_{c}") for c in values])
+    stitched = totals.select(key, chunk, *[F.sum(f"_sum_{c}").over(earlier_chunks).alias(f"_earlier_{c}") for c in values])
+
+    def so_far(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(within), F.lit(0)) + F.coalesce(f"_earlier_{name}", F.lit(0))
+
+    return (
+        df.join(stitched, [key, chunk])
+        .withColumns({f"{c}_before": so_far(c) for c in values})
+        .drop(*[f"_earlier_{c}" for c in values])
+    )

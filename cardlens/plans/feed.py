@@ -8,6 +8,7 @@ from cardlens.operators import feed as fd
 from cardlens.operators import reports as rep
 from cardlens.operators.decode import enrich
 from cardlens.operators.features import account_features
+from cardlens.operators.recovery import recover_records
 from cardlens.plans.accounts import dimensions_of
 from cardlens.sources.tables import read_table
 
@@ -29,6 +30,11 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.feed_quarantine(feed_of(spark, tables_dir))
 
 
+def recover_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid feed records made valid by the demographics of the same customer's other records."""
+    return recover_records(feed_of(spark, tables_dir))
+
+
 def enrich_current_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features and decoded names of each current account; unknown codes dropped."""
     feats = account_features(current_accounts(spark, tables_dir), keep=())

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators import classify as clf
+from cardlens.operators.calibrate import calibrated
 from cardlens.operators.materialize import materialize
+from cardlens.operators.payments import payment_predictions
+from cardlens.operators.ranking import ranking_quality
 from cardlens.operators.reports import top_ranked
 from cardlens.plans.accounts import enriched_accounts
-from cardlens.plans.feed import enrich_current_accounts
+from cardlens.plans.feed import current_accounts, enrich_current_accounts
 from cardlens.schema import FEATURE_COLUMNS
 
 
@@ -94,6 +97,19 @@ def classifier_error_by_group(spark: SparkSession, tables_dir: str) -> DataFrame
     return clf.errors_by_group(_scored_test_rows(spark, tables_dir), groups)
 
 
+def classifier_ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the three models rank the defaulters among the test rows above the others."""
+    train, test = split_input(spark, tables_dir)
+    labelled = ("line_id", F.col("label").alias("defaulted"))
+    risks = {}
+    for name, model in clf.fit_models(train).items():
+        if name == "naive_bayes":
+            risks[name] = clf.log_odds(model, test, labelled).withColumnRenamed("log_odds", "risk")
+        else:
+            risks[name] = clf.score(model, test, labelled).withColumnRenamed("p_default", "risk")
+    return ranking_quality(risks)
+
+
 def classifier_comparison(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Test accuracy of the tree, forest and naive Bayes fitted on one split.
 
@@ -142,10 +158,14 @@ def fit_account_scorer(spark: SparkSession, tables_dir: str, model_dir: str | No
     return model
 
 
+def model_inputs(accounts: DataFrame, keep: str = "cust_id") -> DataFrame:
+    """The models' input columns of (enriched) accounts, under their ``keep`` column."""
+    return accounts.select(keep, *[F.col(c).cast("double").alias(f"f_{c}") for c in FEATURE_COLUMNS])
+
+
 def score_accounts(model: PipelineModel, accounts: DataFrame, keep: str = "cust_id") -> DataFrame:
     """Default probability and predicted class of every (enriched) account, under its ``keep`` column."""
-    rows = accounts.select(keep, *[F.col(c).cast("double").alias(f"f_{c}") for c in FEATURE_COLUMNS])
-    return clf.score(model, rows, keep=(keep,)).select(keep, "p_default", "prediction")
+    return clf.score(model, model_inputs(accounts, keep), keep=(keep,)).select(keep, "p_default", "prediction")
 
 
 def score_current_accounts(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -154,6 +174,20 @@ def score_current_accounts(spark: SparkSession, tables_dir: str, model_dir: str
     return score_accounts(model, enrich_current_accounts(spark, tables_dir))
 
 
+def calibrate_default_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default probability of every current account that matches how often test rows with such a score defaulted."""
+    train, test = split_input(spark, tables_dir)
+    model = clf.fit_models(train, ["naive_bayes"])["naive_bayes"]
+    observed = materialize(clf.log_odds(model, test, (F.col("label").alias("defaulted"),)))
+    accounts = clf.log_odds(model, model_inputs(enrich_current_accounts(spark, tables_dir)), ("cust_id",))
+    return calibrated(accounts, observed)
+
+
+def predict_next_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each current customer is to pay anything next month."""
+    return payment_predictions(materialize(current_accounts(spark, tables_dir)))
+
+
 def top_default_risk_accounts(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` current accounts most likely to default (ties: smaller id first)."""
     scored = score_current_accounts(spark, tables_dir)

@@ -14,6 +14,7 @@ from cardlens.operators.feed import distinct_records, is_valid
 from cardlens.operators.independence import independence_tests
 from cardlens.operators.joins import many_to_one_join
 from cardlens.operators.materialize import materialize
+from cardlens.operators.monthly import check_by_month, monthly_models
 from cardlens.operators.reconcile import reconcile
 from cardlens.plans.accounts import dimensions_of, enriched_accounts, ingest_account_lines
 from cardlens.plans.feed import current_accounts, enrich_current_accounts, feed_of
@@ -82,3 +83,19 @@ def backtest_default_model(spark: SparkSession, tables_dir: str, model_dir: str
     return totals.select(
         "month", "split", "outcomes", "defaults", "predicted_defaults", "correct", accuracy.alias("accuracy"), F.round("mean", 6).alias("mean_p_default")
     ).orderBy("month", "split")
+
+
+def retrain_default_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per month, how a model retrained on the outcomes known at its start did on the month's own outcomes.
+
+    With ``model_path``, a new folder, the table of all months' models is saved there.
+    """
+    outcomes = outcome_snapshots(spark, tables_dir).where(F.col("record_id").isNotNull())
+    labels = materialize(outcomes.select("record_id", "defaulted", month_of("recorded_at").alias("month")))
+    features = enriched_snapshots(spark, tables_dir).select("record_id", *FEATURE_COLUMNS)
+    rows = materialize(many_to_one_join(labels, materialize(features), "record_id"))
+    models = monthly_models(rows)
+    if model_path:
+        models.write.parquet(model_path)
+        models = spark.read.parquet(model_path)
+    return check_by_month(rows, models).orderBy("month")

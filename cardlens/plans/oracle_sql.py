@@ -8,7 +8,7 @@ set logic, and serve as test oracles: ``tests/`` runs both and compares.
 
 from __future__ import annotations
 
-from cardlens.schema import ACCOUNT_FIELDS, BILL_COLUMNS, PAID_COLUMNS, PAY_DELAY_COLUMNS
+from cardlens.schema import ACCOUNT_FIELDS, BILL_COLUMNS, FEATURE_COLUMNS, PAID_COLUMNS, PAY_DELAY_COLUMNS
 
 _NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _INT_FIELDS = {"education", "marriage", "defaulted"}
@@ -667,6 +667,58 @@ outcomes_then AS ({OUTCOME_SNAPSHOTS})
 """,
 )
 
+RETRAIN_DEFAULT_MODEL = _with(
+    f"""
+SELECT month, any_value(n0 + n1) AS train_rows, count(*) AS outcomes, CAST(sum(defaulted) AS BIGINT) AS defaults,
+       CASE WHEN any_value(n0 + n1) > 0 THEN count(*) FILTER (WHERE s1 > s0) END AS predicted_defaults,
+       CASE WHEN any_value(n0 + n1) > 0 THEN count(*) FILTER (WHERE (s1 > s0) = (defaulted = 1)) END AS correct,
+       CASE WHEN any_value(n0 + n1) > 0 THEN count(*) FILTER (WHERE (s1 > s0) = (defaulted = 1)) / count(*) END AS accuracy
+FROM (
+  SELECT r.month, r.defaulted, m.n0, m.n1,
+         {", ".join(f"ln((m.n{c} + 1) / (m.n0 + m.n1 + 2)) + " + " + ".join(f"r.{f} * ln((m.{f}{c} + 1) / ({' + '.join(f'm.{g}{c}' for g in FEATURE_COLUMNS)} + 8))" for f in FEATURE_COLUMNS) + f" AS s{c}" for c in (0, 1))}
+  FROM labelled r JOIN known m ON m.month = r.month
+)
+GROUP BY month
+""",
+    f"""{FEED_STEPS.rstrip()},
+snap_features AS{_SNAPSHOT_STEPS.rstrip()},
+outcomes_then AS ({OUTCOME_SNAPSHOTS}),
+labelled AS (
+  SELECT CAST(date_trunc('month', o.recorded_at) AS DATE) AS month, o.defaulted, {", ".join(f"e.{f}" for f in FEATURE_COLUMNS)}
+  FROM outcomes_then o JOIN snap_enriched e ON e.record_id = o.record_id
+),
+known AS (
+  SELECT m.month,
+         {", ".join(f"count(*) FILTER (WHERE l.defaulted = {c}) AS n{c}, " + ", ".join(f"coalesce(sum(l.{f}) FILTER (WHERE l.defaulted = {c}), 0) AS {f}{c}" for f in FEATURE_COLUMNS) for c in (0, 1))}
+  FROM (SELECT DISTINCT month FROM labelled) m LEFT JOIN labelled l ON l.month < m.month GROUP BY m.month
+)
+""",
+)
+
+_SEX_IS_VALID = _VALID.split(" AND defaulted IN (0, 1) AND ")[1]
+_FILLED_FIELDS = ["sex", "education", "marriage", "age"]
+_KNOWN = {f: f"CASE WHEN {_SEX_IS_VALID} THEN sex END" if f == "sex" else f for f in _FILLED_FIELDS}
+
+
+def _nearest(field: str) -> str:
+    order = "PARTITION BY cust_id ORDER BY extracted_at, loaded_at, record_id ROWS BETWEEN"
+    return (
+        f"coalesce(known_{field}, last_value(known_{field} IGNORE NULLS) OVER ({order} UNBOUNDED PRECEDING AND 1 PRECEDING), "
+        f"first_value(known_{field} IGNORE NULLS) OVER ({order} 1 FOLLOWING AND UNBOUNDED FOLLOWING))"
+    )
+
+
+RECOVER_FEED_RECORDS = f"""
+WITH records AS (SELECT *, {", ".join(f"{known} AS known_{f}" for f, known in _KNOWN.items())} FROM (SELECT DISTINCT * FROM account_feed)),
+completed AS (
+  SELECT * REPLACE ({", ".join(f"{_nearest(f)} AS {f}" for f in _FILLED_FIELDS)}),
+         list_filter([{", ".join(f"CASE WHEN known_{f} IS NULL THEN '{f}' END" for f in _FILLED_FIELDS)}], lambda x: x IS NOT NULL) AS filled
+  FROM records WHERE cust_id IS NOT NULL
+)
+SELECT record_id, cust_id, extracted_at, loaded_at, {", ".join(c for c in ACCOUNT_FIELDS if c != "cust_id")}, filled
+FROM completed WHERE len(filled) > 0 AND {_VALID}
+"""
+
 # Query name -> reference SQL, for every job whose output SQL can state exactly.
 ORACLES = {
     "scan_lines": SCAN_LINES,
@@ -721,4 +773,6 @@ ORACLES = {
     "reconcile_exports_with_feed": RECONCILE_EXPORTS_WITH_FEED,
     "repair_bad_lines": REPAIR_BAD_LINES,
     "backtest_default_model": BACKTEST_DEFAULT_MODEL,
+    "retrain_default_model": RETRAIN_DEFAULT_MODEL,
+    "recover_feed_records": RECOVER_FEED_RECORDS,
 }
