@@ -4,9 +4,10 @@
 2. Min-hash keys bring similar entries together.  Each is compared with the
    most central entry of its keys, which links most copies of a text.  Linked
    entries form a group; others join the group of the centre they are nearest to.
-3. An entry that shares a rare token with another group asks that group.  A
-   matrix of tokens and groups bounds how much the entry can have in common with
-   any member, and only groups within the bound are opened.
+3. An entry that shares a rare token with another group asks that group, and one
+   without links asks its own if it shares one there.  A matrix of tokens and groups
+   bounds how much the entry can have in common with any member, and only groups
+   within the bound are opened.
 4. Askers and members of an opened group meet in blocks of bounded size, as the
    product of two matrices.  So a text beside a thousand near copies costs a few
    rows and not a thousand.
@@ -173,10 +174,12 @@ def frequent_tokens(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_tokens(sets: DataFrame) -> DataFrame:
-    """``entry`` and ``token`` for the rarest quarter of each set, of which similar sets share one at least.
+    """``entry`` and ``token`` for the rarest quarter of each set, and whether it is among the ``rarest`` seventh.
 
-    A similar set lacks at most a quarter of the tokens.  So text that many
-    documents quote brings none of them together unless it is most of them.
+    A similar set lacks at most a quarter of the tokens, and at most a seventh if it
+    is no smaller.  So the rarest token that two similar sets share is in the quarter of
+    both and in the seventh of the smaller one.  Text that many documents quote
+    brings none of them together unless it is most of them.
     """
     shared = sets.sparkSession.sparkContext.broadcast(frequent_tokens(sets))
 
@@ -187,15 +190,18 @@ def rare_tokens(sets: DataFrame) -> DataFrame:
                 tokens = np.frombuffer(packed.as_buffer(), dtype=np.int64)
                 place = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
                 often = np.where(known[place] == tokens, times[place], 0) if len(known) else np.zeros(len(tokens))
-                size = len(tokens) - -(-len(tokens) * SIMILAR_PERCENT // 100) + 1
-                rarest = tokens[np.lexsort((tokens, often))[:size]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, entry)), pa.array(rarest)], names=["entry", "token"])
+                size, least = (
+                    len(tokens) - -(-len(tokens) * share // whole) + 1
+                    for share, whole in ((SIMILAR_PERCENT, 100), (2 * SIMILAR_PERCENT, 100 + SIMILAR_PERCENT))
+                )
+                chosen = [np.full(size, entry), tokens[np.lexsort((tokens, often))[:size]], np.arange(size) < least]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in chosen], names=["entry", "token", "rarest"])
 
-    return sets.select("entry", "tokens").mapInArrow(choose, "entry long, token long")
+    return sets.select("entry", "tokens").mapInArrow(choose, "entry long, token long, rarest boolean")
 
 
 def placed_entries(sets: DataFrame, linked: DataFrame, stars: DataFrame) -> DataFrame:
-    """Per ``entry`` its ``component`` of links, its ``group`` of similar entries, and the group's ``weight`` and ``n_members``.
+    """Per ``entry`` its ``component`` of links, its ``group`` of similar entries, and the group's ``weight``.
 
     Linked entries form a group.  An entry without links is ``alone`` and joins
     the group of the centre with which it shares most keys.
@@ -216,7 +222,7 @@ def placed_entries(sets: DataFrame, linked: DataFrame, stars: DataFrame) -> Data
             F.col("component").isNull().alias("alone"),
         )
     )
-    weights = placed.groupBy("group").agg(block_weight().alias("weight"), F.count("*").alias("n_members"))
+    weights = placed.groupBy("group").agg(block_weight().alias("weight"))
     return materialize(placed.join(weights, "group"))
 
 
@@ -228,23 +234,35 @@ def block_count(weight: str) -> Column:
     return F.ceil(F.col(weight) / BLOCK_TOKENS)
 
 
-def asked_groups(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """``entry`` and ``group`` where the token matrix lets a member of the group be similar to the entry.
+def entries_with_questions(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``entry`` and ``group`` where the entry shares a rare token with another member of the group.
 
-    Of two groups that share a rare token, the entries of the lighter one ask.
-    Entries without links ask their own group too; linked ones have nothing to learn there.
+    Of two groups that share one, the entries of the lighter group ask.  Entries
+    without links ask their own group too; linked ones have nothing to learn there.
+    Texts that only have a common form, whose own words set them apart, ask nothing.
     """
-    rows = materialize(rare_tokens(sets).join(placed.select("entry", "group", "weight"), "entry"))
-    several = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rows = materialize(rows.join(several.select("token"), "token"))
-    held = rows.select("token", F.col("group").alias("other"), F.col("weight").alias("other_weight")).distinct()
+    rows = materialize(rare_tokens(sets).join(placed.select("entry", "group", "weight", "alone"), "entry"))
+    held = materialize(
+        rows.groupBy("token", "group", "weight").agg(F.count("*").alias("holders"), F.max("rarest").alias("any_rarest"))
+    )
+    within = rows.where("alone").join(held.where("holders > 1 AND any_rarest"), ["token", "group"], "left_semi").select("entry", "group")
+
+    several = held.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    others = held.join(several, "token").select(
+        "token", F.col("group").alias("other"), F.col("weight").alias("other_weight"), "any_rarest"
+    )
     across = (
-        rows.join(held, "token")
+        rows.join(others, "token")
         .where(F.struct("weight", "group") < F.struct("other_weight", "other"))
+        .where("rarest OR any_rarest")
         .select("entry", F.col("other").alias("group"))
-        .distinct()
     )
-    asks = materialize(across.union(placed.where("alone AND n_members > 1").select("entry", "group")))
+    return across.union(within).distinct()
+
+
+def asked_groups(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The questions of entries to groups that the token matrix lets hold a similar member."""
+    asks = materialize(entries_with_questions(placed, sets))
     members = placed.select("entry", "group").join(asks.select("group").distinct(), "group")
     matrix = token_matrix(members.join(sets.select("entry", "size", "bits"), "entry"))
     return (

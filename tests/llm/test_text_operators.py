@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from cardlens.llm import (
     line_dedup,
@@ -183,8 +184,8 @@ def test_a_passage_quoted_very_often_is_not_gathered_in_one_task(spark, monkeypa
         assert found[i]["kept_sha256"] == hashlib.sha256(kept.encode()).hexdigest()
 
 
-def test_near_duplicates_match_brute_force(spark, texts):
-    found = rows_by_id(ngram_join.near_duplicates(table(spark, texts)))
+def components_in_python(texts):
+    """Number of shingles and smallest linked document of each text."""
     sets = []
     for text in texts:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -194,9 +195,33 @@ def test_near_duplicates_match_brute_force(spark, texts):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((label[a], label[b]))
             label = [low if x == high else x for x in label]
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {
-        i: (len(s), label[i]) for i, s in enumerate(sets)
-    }
+    return {i: (len(s), label[i]) for i, s in enumerate(sets)}
+
+
+def letters_of_one_form(n):
+    """Made-up letters: 120 words of a form with few words changed, then the letter's own. Most pairs are near the limit."""
+    draw = random.Random(12)
+    letters = []
+    for i in range(n):
+        words = [f"form{k}" for k in range(120)]
+        for _ in range(draw.randrange(3)):
+            words[draw.randrange(120)] = f"changed{draw.randrange(4)}"
+        letters.append(" ".join(words + [f"own{i}x{k}" for k in range(draw.randrange(4, 26))]))
+    return letters
+
+
+def test_near_duplicates_match_brute_force(spark, texts):
+    for rows in (texts, letters_of_one_form(150)):
+        found = rows_by_id(ngram_join.near_duplicates(table(spark, rows)))
+        assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == components_in_python(rows)
+
+
+def test_letters_that_share_only_their_form_ask_nothing(spark):
+    form = " ".join(f"form{k}" for k in range(100))
+    letters = [(i, f"{form} " + " ".join(f"own{i}x{k}" for k in range(20))) for i in range(60)]
+    sets = ngram_join.token_sets(spark.createDataFrame(letters, "entry long, text string"))
+    one_group = sets.select("entry", F.lit(0).cast("long").alias("group"), F.lit(1).alias("weight"), F.lit(True).alias("alone"))
+    assert ngram_join.entries_with_questions(one_group, sets).count() == 0
 
 
 def test_nearest_vectors_match_brute_force(spark):
