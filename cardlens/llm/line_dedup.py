@@ -51,8 +51,8 @@ def text_key() -> Column:
     return F.xxhash64("text")
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Per document the line ranges (``first``, ``last``) that windows with an earlier place cover, merged."""
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Per document the numbers of the lines that windows with an earlier place cover (``covered``)."""
     windows = line_windows(docs)
     place = F.struct("doc_id", "text_key", "first_line")
     # Written out, so that the join below can split the rows of a very frequent window.
@@ -65,31 +65,32 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     covered = F.array_distinct(
         F.flatten(F.transform(F.collect_set(F.struct("first_line", "last_line")), lambda r: F.sequence(r["first_line"], r["last_line"])))
     )
-    by_document = (
+    return (
         windows.join(repeated, ["hash_a", "hash_b"])
         .where(place != F.col("first_place"))
         .groupBy("doc_id", "text_key")
         .agg(covered.alias("covered"))
     )
-    firsts = F.array_except("covered", F.transform("covered", lambda i: i + 1))
-    lasts = F.array_except("covered", F.transform("covered", lambda i: i - 1))
-    ranges = F.arrays_zip(F.array_sort(firsts).alias("first"), F.array_sort(lasts).alias("last"))
-    return by_document.select("doc_id", "text_key", F.size("covered").alias("n_removed"), ranges.alias("ranges"))
+
+
+def lines_left(text: str, covered: str) -> Column:
+    """The lines of a text whose numbers aren't among the covered ones, in time linear in both."""
+    lines = F.split(text, NEWLINE)
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(covered))
+    # Inside a function of an array, so that the text is split once and not per line.
+    both = F.array(F.struct(lines.alias("lines"), numbers.alias("numbers")))
+    return F.transform(both, lambda x: F.transform(x["numbers"], lambda i: F.get(x["lines"], i)))[0]
 
 
 def shortened(docs: DataFrame) -> DataFrame:
     """``row`` (all columns of ``docs``), its ``new_text``, ``n_lines`` and ``n_removed``."""
-    found = repeated_ranges(docs.select("doc_id", "text"))
+    found = repeated_lines(docs.select("doc_id", "text"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", text_key().alias("text_key"))
-    stays = F.filter(
-        F.split("text", NEWLINE),
-        lambda line, i: ~F.exists("ranges", lambda r: (r["first"] <= i) & (i <= r["last"])),
-    )
     return rows.join(found, ["doc_id", "text_key"], "left").select(
         "row",
-        F.when(F.col("ranges").isNull(), F.col("text")).otherwise(F.array_join(stays, NEWLINE)).alias("new_text"),
-        F.coalesce(F.size(F.split("text", NEWLINE)), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(lines_left("text", "covered"), NEWLINE)).alias("new_text"),
+        F.coalesce(F.array_size(F.split("text", NEWLINE)), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("covered"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 

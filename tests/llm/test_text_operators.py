@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -106,10 +107,18 @@ def test_packing_places_every_token_once(spark, texts):
 
     exact = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     rows = packing.pack_documents(table(spark, texts), file_bytes(tokenizer("byte_bpe_50k.json"))).collect()
-    size = Counter()
-    for r in rows:
-        size[r["doc_id"]] += r["length"]
-    assert size == {i: len(exact.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+    pieces = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r["piece"]):
+        pieces[r["doc_id"]].append((r["piece"], r["start"], r["length"], r["ids_crc32"]))
+    assert set(pieces) == set(range(len(texts)))
+    for i, text in enumerate(texts):
+        ids, end = exact.encode(text or "", add_special_tokens=False).ids + [0], 0
+        for place, (piece, start, length, crc) in enumerate(pieces[i]):
+            assert (piece, start) == (place, end)
+            end += length
+            assert crc == zlib.crc32(np.array(ids[start:end], dtype="<u4").tobytes())
+            assert length == packing.SEQUENCE_TOKENS or place == 0
+        assert end == len(ids)
     sequences = defaultdict(list)
     for r in rows:
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
@@ -283,6 +292,24 @@ def test_later_repeats_of_three_lines_go(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3, 4, 6]
 
 
+def test_repeated_lines_match_brute_force(spark):
+    draw = random.Random(13)
+    texts = ["\n".join(draw.choice(["a", "b", " b", "c", "", "d"]) for _ in range(draw.randrange(60))) for _ in range(80)]
+    seen, expected = set(), []
+    for text in texts:
+        lines = text.split("\n")
+        filled = [i for i, line in enumerate(lines) if line.strip(" ")]
+        covered = set()
+        for first, middle, last in zip(filled, filled[1:], filled[2:]):
+            window = tuple(lines[i].strip(" ") for i in (first, middle, last))
+            if window in seen:
+                covered |= set(range(first, last + 1))
+            seen.add(window)
+        expected.append(("\n".join(line for i, line in enumerate(lines) if i not in covered), len(lines), len(covered)))
+    found = rows_by_id(line_dedup.remove_repeated_lines(table(spark, texts)))
+    assert [tuple(found[i])[1:] for i in range(len(texts))] == expected
+
+
 def strict_in_python(text: str) -> list[str]:
     def luhn(number):
         return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(number))) % 10 == 0
