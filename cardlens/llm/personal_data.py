@@ -48,7 +48,16 @@ PART_UP_TO_255 = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 ANNOUNCED = r"(?i)\b(?:e-?mail|mail|contact|write|ip|host|address|card|visa|credit|pay|phone|tel|call|fax|mobile)\b"
 CONTEXT_CHARACTERS = 24
 
-#: Bound of the sample that the trees are fitted on, and their size.
+#: Every strict find holds one of these, which are quick to look for.
+POSSIBLE = r"@[A-Za-z0-9-]|[0-9]\.[0-9]++\.[0-9]++\.[0-9]|\+[0-9]|(?:[0-9][\x20-]?){13}"
+#: No loose span is longer, in characters.  Spans of a kind don't overlap and have 8 characters or
+#: more, so no more than this many of all kinds start within a span.
+LONGEST_SPAN = 64 + 6 + 63 + 4 * (7 + 63)
+MOST_WITHIN = len(KINDS) * (LONGEST_SPAN // 8 + 1)
+#: A text is read in blocks of this many characters, as finding a place in a long string takes a walk to it.
+BLOCK_CHARACTERS = 1_000
+
+#: Bound of the sample that the trees are fitted on (documents with strict finds), and their size.
 TRAINING_DOCUMENTS = 20_000
 TREES = 8
 TREE_DEPTH = 3
@@ -142,12 +151,15 @@ def features(span: Column) -> Column:
 
 
 def training_examples(docs: DataFrame) -> DataFrame:
-    """``x`` (features), ``label`` and ``part`` (0 to 9) of spans made from strict finds in a bounded sample.
+    """``x`` (features), ``label`` and ``part`` (0 to 9) of spans made from strict finds.
+
+    They come from a bounded sample of all documents that hold any.
 
     Label 1: the find in loose forms.  Label 0: such a form with its check
     broken, for numbers by exchanging digits, for addresses by ordinary words.
     """
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    holders = docs.where(F.col("text").rlike(POSSIBLE)).where(F.size(strict_spans(F.col("text"))) > 0)
+    chosen = holders.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
     spans = texts.select(F.explode(strict_spans(F.col("text"))).alias("s")).select("s.*")
     value, number = F.col("value"), digits(F.col("value"))
@@ -266,15 +278,34 @@ def apart(spans: Column, others: Column) -> Column:
     return F.when(F.size(others) == 0, spans).otherwise(F.transform(let(sorted_spans, clear), lambda s: s["span"]))
 
 
-def overlap(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+def best_of_overlapping(scored: Column) -> Column:
+    """Those of ``scored`` (``score``, ``span``) that overlap none with a higher score, in order of their start.
+
+    Spans that overlap are near each other in that order, so each is compared with its neighbours only.
+    """
+
+    def better(o: Column, c: Column) -> Column:
+        meet = (o["start"] < c["span"]["end"]) & (c["start"] < o["span"]["end"])
+        return meet & (F.struct(o["score"], o["span"]) > F.struct(c["score"], c["span"]))
+
+    def chosen(places: Column) -> Column:
+        def near(i: Column) -> Column:
+            return F.slice(places, F.greatest(i - MOST_WITHIN, F.lit(0)) + 1, F.lit(2 * MOST_WITHIN + 1))
+
+        return F.filter(places, lambda c, i: ~F.exists(near(i), lambda o: better(o, c)))
+
+    by_start = F.array_sort(
+        F.transform(scored, lambda c: F.struct(c["span"]["start"].alias("start"), c["score"].alias("score"), c["span"].alias("span")))
+    )
+    spans = F.transform(let(by_start, chosen), lambda c: c["span"])
+    return F.when(F.size(scored) < 2, F.transform(scored, lambda c: c["span"])).otherwise(spans)
 
 
 def personal_spans(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """``docs`` with a ``text`` column and two more, arrays of spans: ``strict``, and ``added`` by the trees.
 
-    The trees learn from ``examples`` (``doc_id``, ``text``).  Added spans overlap neither strict ones nor each other.  A null text has no
-    spans.  Without strict finds to learn from, nothing is added.  Other
+    The trees learn from ``examples`` (``doc_id``, ``text``).  Added spans
+    overlap neither strict ones nor each other.  A null text has no spans.  Without strict finds to learn from, nothing is added.  Other
     columns and repeated rows stay as they are.
     """
     scorer = fit_scorer(examples)
@@ -283,18 +314,16 @@ def personal_spans(docs: DataFrame, examples: DataFrame) -> DataFrame:
     if scorer is None:
         return out.withColumn("added", F.slice("strict", 1, 0))
     score, threshold = scorer
-    proposed = let(F.concat(*[found(text, kind, LOOSE[kind]) for kind in KINDS]), lambda spans: F.when(F.size(spans) == 0, spans).otherwise(apart(spans, F.col("strict"))))
-    scored = F.transform(F.transform(proposed, lambda c: F.struct(c.alias("span"), features(c).alias("x"))), lambda c: F.struct(score(c["x"]).alias("score"), c["span"].alias("span"), threshold(c["x"]).alias("least")))
-    accepted = F.filter(scored, lambda c: c["score"] >= c["least"])
-    best = F.filter(
-        F.col("accepted"),
-        lambda c: ~F.exists("accepted", lambda o: overlap(c["span"], o["span"]) & (o > c)),
+    proposed = let(
+        F.concat(*[found(text, kind, LOOSE[kind]) for kind in KINDS]),
+        lambda spans: F.when(F.size(spans) == 0, spans).otherwise(apart(spans, F.col("strict"))),
     )
-    return (
-        out.withColumn("accepted", accepted)
-        .withColumn("added", F.transform(best, lambda c: c["span"]))
-        .drop("accepted")
+    scored = F.transform(
+        F.transform(proposed, lambda c: F.struct(c.alias("span"), features(c).alias("x"))),
+        lambda c: F.struct(score(c["x"]).alias("score"), c["span"].alias("span"), threshold(c["x"]).alias("least")),
     )
+    accepted = F.filter(scored, lambda c: c["score"] >= c["least"])
+    return out.withColumn("added", let(accepted, best_of_overlapping))
 
 
 def listed(spans: Column) -> Column:
@@ -322,25 +351,44 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """``text`` with each of one or more ``spans`` replaced by its kind in brackets."""
+    places = F.array_sort(
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    )
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK_CHARACTERS}}}"), F.lit(0))
+
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK_CHARACTERS).cast("int")
+        last = F.floor(end / BLOCK_CHARACTERS).cast("int")
+        part = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.when(start < end, F.substr(part, start - first * BLOCK_CHARACTERS + 1, end - start)).otherwise("")
+
+    def pieces(x: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(x["ends"], i - 1), F.lit(0))
+            tag = F.when(s["start"] >= done, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+            return F.concat(between(x["blocks"], done, s["start"]), tag)
+
+        rest = between(x["blocks"], F.element_at(x["ends"], -1), x["length"])
+        return F.concat(F.array_join(F.transform(x["places"], piece), ""), rest)
+
+    def read(places: Column) -> Column:
+        ends = let(F.transform(places, lambda s: s["end"]), lambda x: running(x, F.greatest))
+        return F.struct(places.alias("places"), ends.alias("ends"), blocks.alias("blocks"), F.length(text).alias("length"))
+
+    return let(let(places, read), pieces)
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in brackets, as ``[EMAIL]``.  Null texts stay null.
 
     Where strict spans of two kinds overlap, their union is replaced once, by the first one's kind.
     """
     spans = personal_spans(docs.select(F.struct(*docs.columns).alias("row"), "text"), docs)
-    places = F.array_sort(
-        F.transform(F.concat("strict", "added"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    redacted = F.when(F.size("strict") + F.size("added") == 0, F.col("text")).otherwise(
+        masked(F.col("text"), F.concat("strict", "added"))
     )
-    text = F.col("text")
-    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substr(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        tag = F.when(s["start"] >= done["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], gap, tag).alias("text"))
-
-    clean = F.aggregate(places, empty, step, lambda d: F.concat(d["text"], F.substr(text, d["at"] + 1)))
-    redacted = F.when(F.size(places) == 0, text).otherwise(clean)
     return spans.select(*[redacted.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 

@@ -394,6 +394,66 @@ def test_spans_apart_from_others(spark):
         assert sorted(r.c) == sorted(x for x in r.a if not any(x.start < y.end and y.start < x.end for y in r.b))
 
 
+def test_best_of_overlapping_spans_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    draw = random.Random(11)
+
+    def spans(kind, gap):
+        """Made-up spans of one kind, which never overlap each other."""
+        at, out = 0, []
+        for _ in range(draw.randrange(30)):
+            start = at + draw.randrange(gap)
+            at = start + draw.randrange(8, 40)
+            out.append((draw.randrange(4) / 2, (kind, start, at)))
+        return out
+
+    rows = [(spans("email", 90) + spans("ip", 40) + spans("phone", 20),) for _ in range(100)]
+    schema = "a array<struct<score: double, span: struct<kind: string, start: int, end: int>>>"
+    df = spark.createDataFrame(rows, schema)
+    for r in df.select("a", personal_data.best_of_overlapping(F.col("a")).alias("best")).collect():
+        expected = [
+            c.span for c in r.a if not any(c.span.start < o.span.end and o.span.start < c.span.end and o > c for o in r.a)
+        ]
+        assert sorted(r.best) == sorted(expected)
+
+
+def test_masked_text_matches_brute_force(spark):
+    """Made-up spans that may overlap, in texts longer than a block; a union of spans gets the first one's tag."""
+    from pyspark.sql import functions as F
+
+    draw = random.Random(12)
+    rows = []
+    for n in [1, 5, 999, 1000, 1001, 2000, 5003] * 6:
+        text = "".join(draw.choices("ab é😀\n", k=n))
+        starts = [draw.randrange(n) for _ in range(draw.randrange(1, 12))]
+        rows.append((text, [(draw.choice(["ip", "card"]), a, min(n, a + draw.randrange(1, 1500))) for a in starts]))
+    df = spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    for r in df.select("*", personal_data.masked(F.col("text"), F.col("spans")).alias("masked")).collect():
+        out, done = [], 0
+        for start, end, kind in sorted((s.start, s.end, s.kind) for s in r.spans):
+            if start >= done:
+                out.append(r.text[done:start] + f"[{kind.upper()}]")
+            done = max(done, end)
+        assert r.masked == "".join(out) + r.text[done:]
+
+
+def test_a_long_table_of_addresses_is_masked(spark):
+    """A made-up text of over a megabyte with 50,000 addresses; the work must not grow with their square."""
+    rows = [(i, f"row {i} 10.{i % 256}.7.{i % 199}" if i % 2 else f"row {i}") for i in range(100_000)]
+    text = " ".join(part for _, part in rows)
+    masked = personal_data.redact(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
+    assert masked == " ".join(f"row {i} [IP]" if i % 2 else f"row {i}" for i, _ in rows)
+
+
+def test_rare_examples_are_found_among_all_documents(spark, monkeypatch):
+    """Made-up addresses in few of many documents: the sample is drawn from those that hold some."""
+    monkeypatch.setattr(personal_data, "TRAINING_DOCUMENTS", 30)
+    texts = ["version 1.2 of nothing @ all"] * 600 + [f"mail jo{i}@mail.org now" for i in range(30)]
+    examples = personal_data.training_examples(table(spark, texts))
+    assert examples.where("label = 1").select("x").count() == 30 * 4
+
+
 def test_redaction_replaces_spans(spark):
     texts = ["mail a@b.org now", None, "nothing", "😀 10.1.2.3, +1 (499) 555-6503."]
     df = personal_data.redact(table(spark, texts))
