@@ -193,3 +193,52 @@ def test_streamed_labels_equal_the_batch_join(spark, scratch):
     found = lb.read_attached_labels(spark, f"{scratch}/labels")
     want = latest_outcomes(spark, tables).join(accounts.drop("defaulted"), "cust_id").select("cust_id", "defaulted", "recorded_at", *MODEL_FEATURES)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_contributions_follow_each_customer(spark, scratch, monkeypatch):
+    import random
+
+    from cardlens.streaming import contributions as co
+
+    monkeypatch.setattr(co, "ALL_CUSTOMERS_EVERY", 3)  # so that few epochs meet both kinds
+    draw = random.Random(3)
+    schema = co.CONTRIBUTIONS_SCHEMA
+    spark.createDataFrame([], schema.removesuffix(", epoch int")).write.parquet(f"{scratch}/c")
+    current, totals = {}, {}
+    for epoch in range(6):
+        # Made up: snapshots arrive late or twice, change their sex code, or have an unknown one (None).
+        rows = [
+            (draw.randrange(40), draw.randrange(9), draw.randrange(3), draw.choice(["M", "F", None]), draw.randrange(2))
+            for _ in range(30)
+        ]
+        arrived = spark.createDataFrame(rows, "cust_id long, t long, record_id long, sex_name string, defaulted int").select(
+            "cust_id", F.timestamp_seconds("t").alias("extracted_at"), F.timestamp_seconds("t").alias("loaded_at"),
+            "record_id", "sex_name", "defaulted",
+        )
+        counted = co.before_epoch(spark.read.schema(schema).parquet(f"{scratch}/c"), epoch)
+        replaced = co.replace_contributions(arrived, counted, only_changed=epoch % 3 != 0)
+        replaced.write.parquet(f"{scratch}/c/epoch={epoch}")
+        for r in co.deltas_by_sex(spark.read.parquet(f"{scratch}/c/epoch={epoch}")).collect():
+            total, defaults = totals.get(r.sex_name, (0, 0))
+            totals[r.sex_name] = (total + r.d_total, defaults + r.d_defaults)
+        for cust, *row in rows:
+            key = (row[0], row[1], row[2] or "", row[3])
+            current[cust] = max(current.get(cust, key), key)
+        want = {
+            sex: (len(labels), sum(labels))
+            for sex in "MF"
+            if (labels := [r[3] for r in current.values() if r[2] == sex])
+        }
+        assert {k: v for k, v in totals.items() if v[0]} == want
+
+
+def test_default_rate_stream_needs_no_step_per_customer(spark, scratch):
+    from cardlens.plans.accounts import dimensions_of
+
+    feed = read_table(spark, data_dir("sf0.001"), "account_feed")
+    feed.write.parquet(f"{scratch}/landing")
+    sf.start_current_accounts(sf.read_feed_stream(spark, f"{scratch}/landing"), f"{scratch}/changes", f"{scratch}/ck1").awaitTermination()
+    dims = dimensions_of(spark, data_dir("sf0.001"))
+    rates = sf.start_default_rate_by_sex(spark, f"{scratch}/changes", dims, f"{scratch}/deltas", f"{scratch}/ck2")
+    rates.awaitTermination()
+    assert rates.recentProgress and not any(p.stateOperators for p in rates.recentProgress)
