@@ -242,3 +242,15 @@ def test_default_rate_stream_needs_no_step_per_customer(spark, scratch):
     rates = sf.start_default_rate_by_sex(spark, f"{scratch}/changes", dims, f"{scratch}/deltas", f"{scratch}/ck2")
     rates.awaitTermination()
     assert rates.recentProgress and not any(p.stateOperators for p in rates.recentProgress)
+
+
+def test_a_small_export_file_is_parsed_where_it_is_read(spark, scratch):
+    import glob
+
+    read_table(spark, data_dir("sf0.001"), "account_lines").coalesce(1).write.parquet(f"{scratch}/landing/2026")
+    fi.start_file_ingest(
+        spark, f"{scratch}/landing", f"{scratch}/accounts", f"{scratch}/quarantine", f"{scratch}/done", f"{scratch}/ckpt"
+    ).awaitTermination()
+    assert len(glob.glob(f"{scratch}/accounts/epoch=0/*.parquet")) == 1
+    want = ingest_accounts(read_table(spark, data_dir("sf0.001"), "account_lines"))
+    assert sorted(fi.read_ingested_accounts(spark, f"{scratch}/accounts").collect()) == sorted(want.collect())
