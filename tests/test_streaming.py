@@ -254,3 +254,23 @@ def test_a_small_export_file_is_parsed_where_it_is_read(spark, scratch):
     assert len(glob.glob(f"{scratch}/accounts/epoch=0/*.parquet")) == 1
     want = ingest_accounts(read_table(spark, data_dir("sf0.001"), "account_lines"))
     assert sorted(fi.read_ingested_accounts(spark, f"{scratch}/accounts").collect()) == sorted(want.collect())
+
+
+def test_current_accounts_stream_holds_no_customers_in_memory(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sf, "ALL_CUSTOMERS_EVERY", 2)
+    monkeypatch.setattr("cardlens.streaming.contributions.ALL_CUSTOMERS_EVERY", 2)
+    feed = read_table(spark, data_dir("sf0.001"), "account_feed").where(F.col("cust_id").isNotNull())
+    rank = F.pmod(F.hash("record_id"), F.lit(4))  # parts that ignore time, so that many snapshots come late
+    for k in range(4):
+        feed.where(rank == k).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    stream = sf.read_feed_stream(spark, f"{scratch}/landing", files_per_trigger=1)
+    query = sf.start_current_accounts(stream, f"{scratch}/changes", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 4 and not any(p.stateOperators for p in query.recentProgress)
+    log = spark.read.schema(sf.CHANGES_SCHEMA).parquet(f"{scratch}/changes").select("cust_id", "epoch", *sf.SNAPSHOT_ORDER).collect()
+    last = {}
+    for r in sorted(log, key=lambda r: r.epoch):
+        assert last.get(r.cust_id, r[2:]) <= r[2:]  # an older snapshot never replaces a stored one
+        last[r.cust_id] = r[2:]
+    want = current_accounts(feed)
+    assert sorted(sf.read_current_accounts(spark, f"{scratch}/changes").collect()) == sorted(want.collect())
