backtest_default_model: drop resent feed copies by their features, not by the whole record

Symptom: Dropping resent copies was the costliest step after parsing the export lines: it shuffled and sorted all columns that the features come from.
Evidence: On 1,164,120 feed rows and three executors, that step shuffled 102 MB and took 25 task seconds.
Fix: The features are computed first, so only these are shuffled, and a hash aggregation replaces the sort. retrain_default_model and monitor_feature_drift use the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1007 -> 791 s, shuffle 2.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.94 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 3435 -> 2654 s, shuffle 14.17 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 25.10 -> 11.61 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 885 -> 759 s, shuffle 2.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.94 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -30,9 +30,14 @@ def month_of(time: str) -> Column:
 
 
 def enriched_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features and names of every valid feed record, resent ones once; unknown codes dropped."""
-    records = distinct_records(feed_of(spark, tables_dir).where(is_valid()))
-    return enrich(account_features(records, keep=("record_id", "extracted_at")), dimensions_of(spark, tables_dir))
+    """Features and names of every valid feed record, resent ones once; unknown codes dropped.
+
+    Resent copies go once the features are computed, so that only these are
+    shuffled, not the six months of history that they come from.
+    """
+    records = feed_of(spark, tables_dir).where(is_valid())
+    features = distinct_records(account_features(records, keep=("record_id", "extracted_at")))
+    return enrich(features, dimensions_of(spark, tables_dir))
 
 
 def monitor_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

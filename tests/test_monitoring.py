@@ -16,7 +16,7 @@ from cardlens.operators.independence import chi_squared_tail, independence_tests
 from cardlens.operators.outcomes import outcome_snapshots
 from cardlens.operators.reconcile import reconcile
 from cardlens.plans import monitoring
-from cardlens.schema import ACCOUNT_FEED_SCHEMA, DEFAULT_OUTCOMES_SCHEMA
+from cardlens.schema import ACCOUNT_FEED_SCHEMA, CODE_RECORDS_SCHEMA, DEFAULT_OUTCOMES_SCHEMA
 
 BASE = dt.datetime(2026, 3, 1)
 
@@ -57,6 +57,21 @@ def test_outcomes_meet_the_snapshot_of_their_time(spark):
     assert sorted(before.collect(), key=str) == sorted(after.collect(), key=str)
 
 
+def test_enriched_snapshots_holds_each_valid_record_once(spark, scratch):
+    feed = made_up_feed(random.Random(9), 300)
+    # Made up: an education code without a record, and rows that lack an account field.
+    feed = [(*r[:7], 7 if r[0] % 9 == 0 else r[7], None if r[0] % 11 == 0 else r[8], *r[9:]) for r in feed]
+    codes = [("sex", "{'sexId': '1', 'sexName': 'A'}"), ("sex", "{'sexId': '2', 'sexName': 'B'}")]
+    codes += [("education", "{'eduId': '1', 'eduName': 'C'}"), ("marriage", "{'marriageId': '2', 'marriageName': 'D'}")]
+    spark.createDataFrame(feed, ACCOUNT_FEED_SCHEMA).repartition(4).write.parquet(f"{scratch}/account_feed.parquet")
+    spark.createDataFrame(codes, CODE_RECORDS_SCHEMA).write.parquet(f"{scratch}/code_records.parquet")
+    found = monitoring.enriched_snapshots(spark, scratch)
+    want = {(r[0], r[2], r[4]) for r in feed if r[4] is not None and r[6] != "f" and r[7] == 1 and r[8] == 2}
+    assert sorted((r.record_id, r.extracted_at, r.cust_id) for r in found.collect()) == sorted(want)
+    # Copies are told apart by their features; the history behind these is not shuffled.
+    assert "first(pay_1" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_drift_is_the_largest_distance_of_the_distributions(spark):
     draw = random.Random(5)
     rows = [(m, draw.gauss(m, 1), float(draw.randrange(2 + m))) for m in range(3) for _ in range(200)]
