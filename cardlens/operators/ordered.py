backtest_default_model: read feed and outcomes once to match them, not four times

Symptom: Matching outcomes with the snapshots of their time scanned and validated the whole feed four times.
Evidence: 8.2 million rows were read for 2.1 million rows of input. A summary for every customer was shuffled too, though only customers cut into several chunks need one.
Fix: The valid loads and outcomes are stored once as a narrow table that the later steps read. Summaries are made only for customers that are cut. outcome_snapshots and retrain_default_model use the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1007 -> 791 s, shuffle 2.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.94 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 3435 -> 2654 s, shuffle 14.17 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 25.10 -> 11.61 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 885 -> 759 s, shuffle 2.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.94 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -22,6 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+#: The chunk of a key that range chunks do not cut.
+WHOLE_KEY = -1
+
 
 def time_chunk(ts: Column, unit: str = "hour") -> Column:
     """Chunk id of a timestamp: its UTC truncation to ``unit`` in microseconds."""
@@ -37,7 +40,7 @@ def with_range_chunks(df: DataFrame, key: str, by: str, out: str = "_chunk", par
     and enter the plan as a small table (at most one row per partition).  So a
     row's chunk depends on its own values only, however often and in whatever
     branch Spark computes it, and rows with equal (key, ``by``) share a chunk.
-    A key that fills less than a partition is one chunk.  Rows without a key have
+    A key without a border is one chunk, ``WHOLE_KEY``.  Rows without a key have
     no common order; their chunks only spread them out.
     """
     spark = df.sparkSession
@@ -61,7 +64,7 @@ def with_range_chunks(df: DataFrame, key: str, by: str, out: str = "_chunk", par
     spread = F.pmod(F.xxhash64(place), F.lit(n)).cast("int")
     return (
         df.join(F.broadcast(table), F.col(key) == F.col("_key"), "left")
-        .withColumn(out, F.when(F.col(key).isNull(), spread).when(F.col("_borders").isNull(), 0).otherwise(passed))
+        .withColumn(out, F.when(F.col(key).isNull(), spread).when(F.col("_borders").isNull(), WHOLE_KEY).otherwise(passed))
         .drop("_key", "_borders")
     )
 
@@ -132,6 +135,7 @@ def running_max(
 
     With ``inclusive`` the row itself and all that tie with it count; otherwise
     only the rows before it do, and ``order`` must tell all rows apart.
+    Only keys that are cut into chunks have a maximum to carry from one to the next.
     """
     within = Window.partitionBy(key, chunk).orderBy(*order)
     within = (
@@ -140,7 +144,8 @@ def running_max(
         else within.rowsBetween(Window.unboundedPreceding, -1)
     )
     rows = df.withColumn("_max_here", F.max(value).over(within))
-    per_chunk = df.groupBy(key, chunk).agg(F.max(value).alias("_chunk_max"))
+    cut = df.where(F.col(key).isNotNull() & (F.col(chunk) != WHOLE_KEY))
+    per_chunk = cut.groupBy(key, chunk).agg(F.max(value).alias("_chunk_max"))
     earlier_chunks = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     stitched = per_chunk.select(key, chunk, F.max("_chunk_max").over(earlier_chunks).alias("_max_before"))
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.feed import SNAPSHOT_ORDER, is_valid
 from cardlens.operators.joins import many_to_one_join
+from cardlens.operators.materialize import materialize
 from cardlens.operators.ordered import running_max, with_range_chunks
 
 MODEL_FEATURES = [
@@ -72,7 +73,9 @@ def outcome_snapshots(outcomes: DataFrame, feed: DataFrame) -> DataFrame:
     snapshot = F.struct(*SNAPSHOT_ORDER)
     loads = feed.where(is_valid()).select("cust_id", F.col("loaded_at").alias("at"), snapshot.alias("snapshot"))
     records = known_outcomes(outcomes).select("cust_id", F.col("recorded_at").alias("at"), "outcome_id", "defaulted")
-    timeline = with_range_chunks(loads.unionByName(records, allowMissingColumns=True), "cust_id", "at")
+    # Stored, as the chunks' borders and the running latest snapshot read it several times.
+    timeline = materialize(loads.unionByName(records, allowMissingColumns=True))
+    timeline = with_range_chunks(timeline, "cust_id", "at")
     return (
         running_max(timeline, "cust_id", "_chunk", ["at"], "snapshot", "current")
         .where(F.col("defaulted").isNotNull())

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.drift import distribution_drift
 from cardlens.operators.independence import chi_squared_tail, independence_tests
+from cardlens.operators.ordered import WHOLE_KEY, running_max, with_range_chunks
 from cardlens.operators.outcomes import outcome_snapshots
 from cardlens.operators.reconcile import reconcile
 from cardlens.plans import monitoring
+from cardlens.plans import outcomes as plans
 from cardlens.schema import ACCOUNT_FEED_SCHEMA, CODE_RECORDS_SCHEMA, DEFAULT_OUTCOMES_SCHEMA
 
 BASE = dt.datetime(2026, 3, 1)
@@ -57,6 +59,11 @@ def test_outcomes_meet_the_snapshot_of_their_time(spark):
     assert sorted(before.collect(), key=str) == sorted(after.collect(), key=str)
 
 
+def test_outcome_snapshots_reads_the_feed_once(spark):
+    found = plans.outcome_snapshots(spark, data_dir("sf0.001"))
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_enriched_snapshots_holds_each_valid_record_once(spark, scratch):
     feed = made_up_feed(random.Random(9), 300)
     # Made up: an education code without a record, and rows that lack an account field.
@@ -72,6 +79,17 @@ def test_enriched_snapshots_holds_each_valid_record_once(spark, scratch):
     assert "first(pay_1" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_running_max_summarizes_only_keys_that_are_cut(spark):
+    draw = random.Random(10)
+    rows = [(draw.choice([0, 0, draw.randrange(1, 60), None]), at, draw.choice([None, draw.randrange(99)])) for at in range(600)]
+    chunks = with_range_chunks(spark.createDataFrame(rows, "key long, at long, value long"), "key", "at", partitions=4)
+    kinds = {r.key: {r._chunk} for r in chunks.where("key > 0").collect()}
+    assert sum(kind == {WHOLE_KEY} for kind in kinds.values()) >= len(kinds) - 4
+    assert chunks.where("key = 0").select("_chunk").distinct().count() > 1
+    for r in running_max(chunks.where("key is not null"), "key", "_chunk", ["at"], "value", "top").collect():
+        assert r.top == max((v for k, at, v in rows if k == r.key and at <= r.at and v is not None), default=None)
+
+
 def test_drift_is_the_largest_distance_of_the_distributions(spark):
     draw = random.Random(5)
     rows = [(m, draw.gauss(m, 1), float(draw.randrange(2 + m))) for m in range(3) for _ in range(200)]
