stream_risk_alerts: look up the accounts before a micro-batch once, not three times

Symptom: Each micro-batch read all stored accounts three times and worked out several times which of them its rows touch.
Evidence: Over 1,164,120 feed rows in four micro-batches, 3.6 million stored rows were read where 1.2 million are enough.
Fix: The touched customers' accounts are stored once per micro-batch, as its own rows already are. The alerts and the new state read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1161 -> 1090 s, shuffle 2.81 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.09 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 180 -> 130 MB; at 6 GB of input CPU 4541 -> 3613 s, shuffle 16.77 -> 9.67 GB, spill 0.00 -> 0.00 GB, read 32.78 -> 30.27 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 1298 -> 1040 s, shuffle 2.81 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.09 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 180 -> 130 MB.

@@ -96,7 +96,8 @@ def start_risk_alerts(
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         arrived = materialize(predicted_snapshots(batch, dims, model))
         state = state_before(spark, state_dir, epoch_id)
-        touched = state.join(arrived.select("cust_id").distinct(), "cust_id", "left_semi")
+        # Stored, as the alerts and the new state together read it several times.
+        touched = materialize(state.join(arrived.select("cust_id").distinct(), "cust_id", "left_semi"))
         new_alerts(arrived, touched).write.mode("overwrite").parquet(_epoch_path(alerts_dir, epoch_id))
         kept = state if epoch_id % FULL_STATE_EVERY == 0 else touched
         newest = latest_state(kept.unionByName(arrived.select(*kept.columns)))

@@ -161,6 +161,26 @@ def test_risk_alerts_follow_the_order_of_arrival(spark, scratch, monkeypatch):
     assert sorted(map(tuple, found.collect()), key=lambda r: r[0]) == want and len(want) > 50
 
 
+def test_alerts_look_up_the_accounts_before_them_once(spark, scratch, monkeypatch):
+    from cardlens.plans.accounts import dimensions_of
+    from cardlens.plans.models import fit_account_scorer
+    from cardlens.streaming import alerts as al
+
+    plans, new_alerts = [], al.new_alerts
+
+    def noted(arrived, state):
+        plans.append(state._jdf.queryExecution().executedPlan().toString())
+        return new_alerts(arrived, state)
+
+    monkeypatch.setattr(al, "new_alerts", noted)
+    tables = data_dir("sf0.001")
+    read_table(spark, tables, "account_feed").repartition(2).write.parquet(f"{scratch}/landing")
+    stream = sf.read_feed_stream(spark, f"{scratch}/landing", files_per_trigger=1)
+    dims, model = dimensions_of(spark, tables), fit_account_scorer(spark, tables)
+    al.start_risk_alerts(stream, dims, model, f"{scratch}/alerts", f"{scratch}/state", f"{scratch}/ckpt").awaitTermination()
+    assert len(plans) == 2 and not any("FileScan" in plan for plan in plans)
+
+
 def test_alerts_of_a_customer_with_most_rows(spark):
     import datetime as dt
     import random
